@@ -225,3 +225,72 @@ def capture_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     return baseline.capture_baseline_report(baseline.latency_increase(clamped, captures),
                                             baseline.bandwidth_reduction(clamped, captures),
                                             baseline.variability_increase(clamped, captures))
+
+
+def rejected_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of delivered capture files that cannot be parsed, with the reason."""
+    from flowgauge.sources import capture_files
+    from flowgauge.sources.tables import read_capture_lines
+    return capture_files.rejected_lines(capture_files.classify_lines(read_capture_lines(spark, folder)))
+
+
+def capture_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered capture file: deliveries, header completeness, line counts."""
+    from flowgauge.sources import capture_files
+    from flowgauge.sources.tables import read_capture_lines
+    lines = read_capture_lines(spark, folder)
+    return capture_files.file_inventory(lines, capture_files.classify_lines(lines), read_captures(spark, folder))
+
+
+def capture_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid lines of delivered capture files as typed flow rows."""
+    from flowgauge.sources import capture_files
+    from flowgauge.sources.tables import read_capture_lines
+    return capture_files.parsed_flows(capture_files.classify_lines(read_capture_lines(spark, folder)))
+
+
+def validate_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The full validation of each capture as one long table (capture_id,
+    section, metric, feature, value, detail): completeness, flow
+    consistency, protocol flags, attack patterns, statistics and the score."""
+    from pyspark.sql import functions as F
+    from flowgauge.functions.columns import FIRST_TEN_NUMERIC
+    flows = _flows(spark, folder)
+    clamped = clean.clamp_infinite(flows)
+
+    def long(df: DataFrame, section: str, feature: str | None, metrics: list[str],
+             detail: str | None = None) -> DataFrame:
+        feat = F.col(feature).cast("string") if feature else F.lit(None).cast("string")
+        det = F.col(detail).cast("string") if detail else F.lit(None).cast("string")
+        structs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+        return df.select("capture_id", F.lit(section).alias("section"), feat.alias("feature"), det.alias("detail"),
+                         F.explode(F.array(*structs)).alias("_m")).select(
+            "capture_id", "section", "_m.metric", "feature", "_m.value", "detail")
+
+    parts = [
+        long(profile.missing_profile(flows), "completeness", "column_name", ["missing_count", "missing_pct"]),
+        long(profile.duplicate_rows(clamped), "completeness", None, ["rows", "duplicate_rows", "duplicate_pct"]),
+        long(profile.infinite_profile(clamped), "completeness", "column_name", ["infinite_raw"]),
+        profile.type_conformance(flows).select(
+            "capture_id", F.lit("completeness").alias("section"), F.lit("type_mismatch").alias("metric"),
+            "column_name", F.lit(None).cast("double").alias("value"),
+            F.concat_ws(" != ", "actual_type", "expected_type").alias("detail")).withColumnRenamed("column_name", "feature"),
+    ]
+    for rule in rules.consistency_rules():
+        parts.append(long(rules.pass_rates(clamped, rule), "flow_consistency", None, ["pass_rate"])
+                     .withColumn("metric", F.lit(rule.name)))
+    parts.append(long(rules.tcp_flag_validity(clamped), "protocol_flags", "flag_column", ["valid_share"]))
+    syn = rules.syn_ack_ratio(clamped).withColumn("syn_ack_share", F.coalesce("syn_ack_share", F.lit(0.0)))
+    parts.append(long(syn, "protocol_flags", None, ["syn_ack_share"]))
+    parts.append(long(classes.class_balance(clamped), "attack_patterns", None,
+                      ["ddos_count", "benign_count", "ddos_ratio"]))
+    parts.append(long(classes.class_ratios_capped(clamped), "attack_patterns", None,
+                      ["pkt_rate_ratio", "duration_ratio", "syn_ratio"]))
+    first_ten = clamped.select("capture_id", *FIRST_TEN_NUMERIC)
+    parts.append(long(distributions.iqr_outliers(first_ten), "statistics", "column_name", ["outlier_pct"]))
+    parts.append(long(distributions.skewness_profile(first_ten), "statistics", "column_name", ["skewness"]))
+    parts.append(long(score.quality_scores(clamped), "score", None, ["final_score"], "grade"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
