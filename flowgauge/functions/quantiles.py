@@ -17,6 +17,7 @@ bracket, which is exact by construction.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,24 +55,25 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     stats = stats.select(*keys, "_n", *bounds)
 
     rows = attach_small(df.select(*keys, v.alias("_v")), stats, on=keys, how="inner")
-    below = rows.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(ps))]
-    )
-    in_bracket = F.filter(
-        F.array(*[F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")),
-                         F.lit(i)) for i in range(len(ps))]),
-        lambda x: x.isNotNull(),
-    )
-    cand = (rows.select(*keys, "_v", F.explode(in_bracket).alias("_pi"))
-            .groupBy(*keys, "_pi", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # One pass: for each wanted quantile a row is either below its bracket
+    # (counted under a NULL value) or inside it (counted per distinct value).
+    marks = F.filter(F.array(*[
+        F.when(F.col("_v") < F.col(f"_lo{i}"), F.struct(F.lit(i).alias("pi"), F.lit(None).cast("double").alias("v")))
+        .when(F.col("_v") <= F.col(f"_hi{i}"), F.struct(F.lit(i).alias("pi"), F.col("_v").alias("v")))
+        for i in range(len(ps))]), lambda x: x.isNotNull())
+    counted = (rows.select(*keys, F.explode(marks).alias("_m"))
+               .groupBy(*keys, F.col("_m.pi").alias("_pi"), F.col("_m.v").alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    below = counted.where(F.col("_v").isNull()).select(*keys, "_pi", F.col("_c").alias("_below"))
+    cand = counted.where(F.col("_v").isNotNull())
 
     # Per group and wanted quantile: the target ranks and the count below.
-    targets = stats.join(below, on=keys, how="inner").select(
+    targets = stats.select(
         *keys, "_n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_pi"), F.lit(p).alias("_p"),
-                                     F.col(f"_below{i}").alias("_below"))
-                            for i, p in enumerate(ps)])).alias("_t"),
-    ).select(*keys, "_n", "_t._pi", "_t._p", "_t._below")
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_pi"), F.lit(p).alias("_p")) for i, p in enumerate(ps)])).alias("_t"),
+    ).select(*keys, "_n", "_t._pi", "_t._p")
+    targets = targets.join(below, on=[*keys, "_pi"], how="left").fillna({"_below": 0})
     targets = targets.withColumn("_r", (F.col("_n") - 1).cast("double") * F.col("_p"))
     targets = targets.withColumn("_k", F.floor("_r").cast("long"))
     targets = targets.withColumn("_k2", F.least(F.col("_k") + 1, F.col("_n") - 1))

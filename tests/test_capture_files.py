@@ -85,3 +85,20 @@ def test_streaming_quarantine_matches_batch(spark, data_dir, tmp_path):
     key = ["file_id", "line_no", "reason"]
     assert expected.count() > 0
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
+
+
+def test_csv_folder_aligns_differing_headers(spark, tmp_path):
+    from flowgauge.sources.csv_files import read_flow_csv
+    # Made-up exports: the same columns in another order, a byte-order mark,
+    # a quoted label with a comma, missing-value tokens and a repeated header.
+    (tmp_path / "a.csv").write_text("﻿Flow ID,Flow Duration,Flow Byts/s,Label\n"
+                                    "f1,10,inf,DDoS\nf2,NA,2.5,\"ddos, http\"\n"
+                                    "Flow ID,Flow Duration,Flow Byts/s,Label\n")
+    (tmp_path / "b.csv").write_text("Label,flow byts/s,Flow ID\nBenign,#N/A,f3\nBENIGN,x,f4\n")
+    (tmp_path / "notes.txt").write_text("not a flow file\n")
+    rows = {r["flow_id"]: r for r in read_flow_csv(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"f1", "f2", "f3", "f4"}
+    assert rows["f1"]["flow_duration"] == 10 and rows["f1"]["flow_byts_s"] == float("inf")
+    assert rows["f2"]["flow_duration"] is None and rows["f2"]["label"] == "ddos, http"
+    assert rows["f3"]["label"] == "Benign" and rows["f3"]["flow_byts_s"] is None and rows["f3"]["flow_duration"] is None
+    assert rows["f4"]["flow_byts_s"] is None
