@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_result_sql() -> dict[str, str]:
     """Job name -> SQL text, for every .sql file here."""
     out = {}
     for entry in resources.files(__name__).iterdir():

@@ -27,6 +27,8 @@ def write_model_results(out_dir: str, cross_validation: DataFrame, robustness: D
     """Write cross-validation, validation and test results as three tables
     keyed by model, partitioned by capture so captures never overwrite each
     other."""
+    cross_validation = cross_validation.orderBy("capture_id", "model")
+    robustness = robustness.orderBy("capture_id", "split", "model")
     cross_validation.write.mode("overwrite").partitionBy("capture_id").option("header", True).csv(
         os.path.join(out_dir, "cross_validation"))
     for split in ("validation", "test"):

@@ -142,7 +142,7 @@ def test_quantiles_do_not_depend_on_partitioning(spark):
     (19, 0, 0, 1, 85, "Good"), (5, 3, 2, 5, 45, "Poor"), (0, 0, 0, 0, 100, "Excellent"),
 ])
 def test_score_and_grade(spark, missing, dups, infs, failed, expected, grade):
-    # Per-capture counts in, score and grade out (published scorecard cases).
+    # Per-capture counts in, score and grade out.
     rule_list = rules.consistency_rules()
     row = {"missing_values_count": missing, "duplicate_rows": dups, "infinite_values": infs, "total_rows": 100}
     for i, r in enumerate(rule_list):

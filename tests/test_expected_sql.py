@@ -1,14 +1,14 @@
-"""Each job with reference SQL returns the same rows as DuckDB running it."""
+"""Each job with expected-result SQL returns the same rows as DuckDB running it."""
 
 import os
 
 import pytest
 
 from flowgauge.plans import detection, quality
-from flowgauge.plans.sql import oracle_queries
+from flowgauge.plans.sql import expected_result_sql
 from tests.compare import run_and_compare
 
-SQL = oracle_queries()
+SQL = expected_result_sql()
 
 
 def _job(name):
@@ -20,7 +20,7 @@ def _job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_expected_sql(spark, data_dir, name, folder):
     path = os.path.join(data_dir, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
