@@ -52,8 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
+        # spark.checkpoint.dir is a static setting; the context's folder is
+        # what checkpoint() uses, so only that is set.
         current = tempfile.mkdtemp(prefix="flowgauge-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
