@@ -242,6 +242,14 @@ def capture_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return capture_files.file_inventory(lines, capture_files.classify_lines(lines), read_captures(spark, folder))
 
 
+def delivery_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogued capture: files delivered, redeliveries, late files and
+    hours from the collection window's end to the files' arrival."""
+    from flowgauge.sources import capture_files
+    from flowgauge.sources.tables import read_capture_lines
+    return capture_files.delivery_latency(read_capture_lines(spark, folder), read_captures(spark, folder))
+
+
 def capture_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The valid lines of delivered capture files as typed flow rows."""
     from flowgauge.sources import capture_files

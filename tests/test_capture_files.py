@@ -102,3 +102,32 @@ def test_csv_folder_aligns_differing_headers(spark, tmp_path):
     assert rows["f2"]["flow_duration"] is None and rows["f2"]["label"] == "ddos, http"
     assert rows["f3"]["label"] == "Benign" and rows["f3"]["flow_byts_s"] is None and rows["f3"]["flow_duration"] is None
     assert rows["f4"]["flow_byts_s"] is None
+
+
+def test_delivery_latency(spark):
+    end = datetime.datetime(2026, 3, 1, 12)
+    hours = datetime.timedelta(hours=1)
+    schema = ("line_id bigint, file_id bigint, capture_id bigint, file_path string, line_no bigint, "
+              "line string, received_at timestamp_ntz")
+    # Made-up deliveries: file 20 arrives before the window ends and again 6 h
+    # after it, file 21 arrives 30 h late, file 22 never sent its header.
+    lines = [
+        (1, 20, 7, "a.csv", 1, HEADER, end - 2 * hours),
+        (2, 20, 7, "a.csv", 2, _line(), end - 2 * hours),
+        (3, 20, 7, "a.csv", 1, HEADER, end + 6 * hours),
+        (4, 21, 7, "b.csv", 1, HEADER, end + 30 * hours),
+        (5, 22, 8, "c.csv", 2, _line(), end + hours),
+    ]
+    captures = spark.createDataFrame(
+        [(7, end), (8, end), (9, end)], "capture_id bigint, collected_to timestamp_ntz")
+    df = spark.createDataFrame(lines, schema)
+    rows = {r["capture_id"]: r.asDict() for r in capture_files.delivery_latency(df, captures).collect()}
+    assert rows[7]["files"] == 2 and rows[7]["deliveries"] == 3
+    assert rows[7]["redelivered_files"] == 1 and rows[7]["late_files"] == 1
+    assert abs(rows[7]["first_delivery_hours"] + 2.0) < 1e-9
+    assert abs(rows[7]["mean_first_delivery_hours"] - 14.0) < 1e-9
+    assert abs(rows[7]["last_delivery_hours"] - 30.0) < 1e-9
+    # A file without a header line has no delivery to time.
+    assert rows[8]["files"] == 1 and rows[8]["deliveries"] == 0 and rows[8]["late_files"] == 0
+    assert rows[8]["first_delivery_hours"] is None
+    assert rows[9]["files"] == 0 and rows[9]["last_delivery_hours"] is None
