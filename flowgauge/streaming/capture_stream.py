@@ -5,8 +5,14 @@ folder over days or weeks; a file may be delivered again later.  This
 Structured Streaming job picks up new line files, appends them to a landed
 table, and re-classifies only the files touched by the micro-batch (using
 all of their landed lines, so a header that arrived earlier is found).
-Rejected lines of those files are appended under the batch id; the latest
+Rejected lines of those files are stored under the batch id; the latest
 batch holding a file_id is that file's current quarantine.
+
+Each micro-batch writes its own folders with overwrite, so a batch replayed
+after a failure replaces its earlier output instead of adding to it.  Landed
+lines are partitioned by a bucket of their file id, and a batch reads back
+only the buckets it touched, so the work per batch follows the batch, not
+the whole history.
 """
 
 from __future__ import annotations
@@ -20,27 +26,43 @@ from flowgauge.sources import capture_files
 
 LINE_SCHEMA = ("line_id bigint, file_id bigint, capture_id bigint, file_path string, line_no bigint, "
                "line string, received_at timestamp")
+# Landed lines are spread over this many file-id buckets.
+LANDED_BUCKETS = 64
 REJECTED_SCHEMA = ("file_id bigint, line_no bigint, capture_id bigint, file_path string, line string, "
                    "reason string, bad_column string, batch_id bigint")
 
 
-def start_quarantine_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
-                            available_now: bool = True):
-    """Start the stream; `output_dir` gets `landed/` and `rejected/` tables.
-    With `available_now` it processes what is there and stops."""
+def _bucket(file_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(file_id), F.lit(LANDED_BUCKETS)).cast("int")
+
+
+def quarantine_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Land one micro-batch of capture lines and re-quarantine the files it
+    touched.  Safe to run again for the same batch id."""
     landed_dir = os.path.join(output_dir, "landed")
     rejected_dir = os.path.join(output_dir, "rejected")
+    session = batch.sparkSession
+    batch = batch.withColumn("file_bucket", _bucket(F.col("file_id"))).persist()
+    batch.write.mode("overwrite").partitionBy("file_bucket").parquet(
+        os.path.join(landed_dir, f"batch_id={batch_id}"))
+    # At most LANDED_BUCKETS values: the partitions to read back.
+    buckets = [r[0] for r in batch.select("file_bucket").distinct().collect()]
+    touched = batch.select("file_id").distinct()
+    landed = (session.read.parquet(landed_dir).where(F.col("file_bucket").isin(buckets))
+              .join(touched, on="file_id", how="left_semi")
+              .select(*[c.split(" ")[0] for c in LINE_SCHEMA.split(", ")]))
+    rejected = capture_files.rejected_lines(capture_files.classify_lines(landed))
+    rejected.write.mode("overwrite").parquet(os.path.join(rejected_dir, f"batch_id={batch_id}"))
+    batch.unpersist()
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(landed_dir)
-        touched = batch.select("file_id").distinct()
-        landed = batch.sparkSession.read.parquet(landed_dir).join(touched, on="file_id", how="left_semi")
-        rejected = capture_files.rejected_lines(capture_files.classify_lines(landed))
-        (rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy("batch_id").parquet(rejected_dir))
 
+def start_quarantine_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
+                            available_now: bool = True):
+    """Start the stream; `output_dir` gets `landed/` and `rejected/` tables.
+    With `available_now` it processes what is there and stops."""
     stream = spark.readStream.schema(LINE_SCHEMA).parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: quarantine_batch(batch, batch_id, output_dir))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -131,3 +131,25 @@ def test_delivery_latency(spark):
     assert rows[8]["files"] == 1 and rows[8]["deliveries"] == 0 and rows[8]["late_files"] == 0
     assert rows[8]["first_delivery_hours"] is None
     assert rows[9]["files"] == 0 and rows[9]["last_delivery_hours"] is None
+
+
+def test_replayed_batch_is_not_counted_twice(spark, data_dir, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from flowgauge.sources.tables import read_capture_lines
+    from flowgauge.streaming.capture_stream import current_quarantine, quarantine_batch
+
+    lines = read_capture_lines(spark, os.path.join(data_dir, "odd"))
+    out = str(tmp_path / "out")
+    first = lines.where(F.col("line_id") % 2 == 0)
+    quarantine_batch(first, 0, out)
+    quarantine_batch(lines.where(F.col("line_id") % 2 == 1), 1, out)
+    quarantine_batch(first, 0, out)  # the same batch again, as after a failure
+    landed = spark.read.parquet(os.path.join(out, "landed"))
+    assert landed.count() == lines.count()
+    expected = capture_files.rejected_lines(capture_files.classify_lines(lines))
+    key = ["file_id", "line_no", "reason"]
+    got = sorted(map(tuple, current_quarantine(spark, out).select(*key).collect()))
+    assert got == sorted(map(tuple, expected.select(*key).collect()))
