@@ -3,7 +3,8 @@
 A gear hash rolls over the last 32 characters.  A chunk ends at a word whose hash is smaller
 than those of the `REACH` words on either side, so cuts depend on the text nearby alone: an
 insertion changes the chunks around it, and a passage is cut alike wherever it stands.
-Equal chunks have equal digests; all but the first in order of `doc_id` and position are repeats.
+Equal chunks have equal digests.  Adjacent chunks that occur elsewhere too form a passage; in passages
+that are long enough, all but the first copy of a chunk, in order of `doc_id` and position, are repeats.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.llm.tables import stored
@@ -45,20 +46,19 @@ def chunk_ends(text: str) -> list[int]:
     return [*cuts[cuts < len(codes)].tolist(), len(codes)]
 
 
-def chunk_documents(docs: DataFrame, least: int) -> DataFrame:
-    """All chunks of at least `least` characters: `doc_id`, `start`, `end` and a 128-bit digest in two parts."""
+def chunk_documents(docs: DataFrame) -> DataFrame:
+    """All chunks: `doc_id`, `start`, `end` and a 128-bit digest in two parts."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, starts, ends, digests = [], [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 start = 0
                 for end in chunk_ends(text):
-                    chunk = text[start:end].strip()
-                    if len(chunk) >= least:
-                        ids.append(doc_id)
-                        starts.append(start)
-                        ends.append(end)
-                        digests.append(blake2b(chunk.encode("utf-8", "surrogatepass"), digest_size=16).digest())
+                    chunk = text[start:end].strip().encode("utf-8", "surrogatepass")
+                    ids.append(doc_id)
+                    starts.append(start)
+                    ends.append(end)
+                    digests.append(blake2b(chunk, digest_size=16).digest())
                     start = end
             parts = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pd.DataFrame({"doc_id": ids, "start": starts, "end": ends, "high": parts[:, 0], "low": parts[:, 1]})
@@ -67,16 +67,22 @@ def chunk_documents(docs: DataFrame, least: int) -> DataFrame:
         cut, "doc_id long, start int, end int, high long, low long")
 
 
-def repeated_passages(docs: DataFrame, least: int = 32) -> DataFrame:
+def repeated_passages(docs: DataFrame, least: int = 90) -> DataFrame:
     """`doc_id`, `spans` (start and end of each repeat, in order) and `kept_in` (documents with the first copies).
 
-    Only documents that repeat something have a row.  Chunks under `least` characters never count, nor do
-    null texts or rows without an id.  Rows that share an id are one document, whose spans are combined.
+    Only documents that repeat a passage of at least `least` characters, as far as whole chunks cover it, have a row.
+    With the default, passages of over fifty words are found and single repeated lines stay.  Null
+    texts and rows without an id repeat nothing; rows that share an id are one document.
     """
-    chunks = stored(chunk_documents(docs, least), "chunks")
+    chunks = stored(chunk_documents(docs), "chunks")
     digest = ["high", "low"]
     again = chunks.groupBy(*digest).count().filter("count > 1").select(*digest)
-    again = stored(chunks.join(again, digest), "repeats")
+    again = chunks.join(again, digest).dropDuplicates(["doc_id", "start", *digest])
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    begins = F.coalesce(F.lag("end").over(in_order) != F.col("start"), F.lit(True))
+    again = again.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order))
+    length = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("doc_id", "passage"))
+    again = stored(again.withColumn("length", length).filter(F.col("length") >= least).select("doc_id", "start", "end", *digest), "repeats")
     first = again.groupBy(*digest).agg(F.min(F.struct("doc_id", "start")).alias("first"))
     return (again.join(first, digest).filter(F.struct("doc_id", "start") != F.col("first"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
