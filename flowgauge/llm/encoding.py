@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 250
 LONG_WORD = 40
 # A single space between two other characters always begins a new piece, so texts can be
 # cut before it without changing their ids.
@@ -55,8 +57,12 @@ class TextEncoder:
         self.words.update((word, self.words[stem] + ends[end]) for word, (stem, end) in parts.items() if end)
         return [*words, *stems]
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Encode a batch; its unknown words go through the tokenizer together."""
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; unknown words of some hundred texts go through the tokenizer together."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._encode(texts[at:at + TEXTS_AT_ONCE])
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         cut = [CUT.split(text) if TWO_BLANKS.search(text) or text != text.strip() else text.split(" ") for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
@@ -66,3 +72,9 @@ class TextEncoder:
         for word in new:
             if len(word) > LONG_WORD:
                 self.words.pop(word, None)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str, width: int) -> TextEncoder:
+    """The encoder of this Python process, so that later tasks find the words of earlier ones."""
+    return TextEncoder(tokenizer, width)

@@ -9,13 +9,14 @@ many pieces are complete by then.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START = "▁"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -88,20 +89,25 @@ class PieceCounter(dict):
         return pieces
 
 
+@lru_cache(maxsize=1)
+def piece_counter(pieces: tuple[bytes, ...]) -> PieceCounter:
+    """The counter of this Python process, kept from task to task."""
+    return PieceCounter(pieces)
+
+
 def count_pieces(docs: DataFrame, pieces: list[bytes]) -> DataFrame:
     """`doc_id`, `n_words` and `n_pieces` of every text.
 
     Words are separated by white space.  A null or empty text has neither words nor pieces; repeated
     rows are counted each.  The vocabulary, a fixed list, is sent to the tasks once.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(pieces)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PieceCounter(sent.value)
+        counter = piece_counter(sent.value)
         for batch in batches:
-            words = [text.split() for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [len(w) for w in words],
-                                "n_pieces": [sum(map(counter.__getitem__, w)) for w in words]})
+            counts = [(len(words := text.split()), sum(map(counter.__getitem__, words))) for text in batch["text"]]
+            yield pd.DataFrame(counts, columns=["n_words", "n_pieces"]).assign(doc_id=batch["doc_id"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         count, "doc_id long, n_words long, n_pieces long")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowgauge.llm.encoding import TextEncoder, vocabulary_size
+from flowgauge.llm.encoding import text_encoder, vocabulary_size
 
 HEAD = struct.Struct("<QI")
 TAIL = struct.Struct("<I")
@@ -76,11 +76,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, sha
     width = 2 if max(vocabulary_size(tokenizer) - 1, end_id) < 2**16 else 4
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(sent.value, width)
+        encoder = text_encoder(sent.value, width)
         end = end_id.to_bytes(width, "little")
         for batch in batches:
-            yield pd.DataFrame({"record": [frame(document_data(i, width, ids + end))[:-1]
-                                           for i, ids in zip(batch["doc_id"], encoder.encode(batch["text"]))]})
+            ids = encoder.encode(list(batch["text"]))
+            yield pd.DataFrame({"record": [frame(document_data(i, width, own + end))[:-1] for i, own in zip(batch["doc_id"], ids)]})
 
     records = (docs.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id").sortWithinPartitions("doc_id")
                .mapInPandas(encode, "record binary"))
