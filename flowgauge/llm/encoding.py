@@ -16,6 +16,9 @@ LONG_WORD = 40
 # cut before it without changing their ids.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 TWO_BLANKS = re.compile(r"\s\s")
+# Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
+BYTE_NAMES = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
 
 
 def vocabulary_size(tokenizer: str) -> int:
@@ -41,6 +44,14 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.width).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it.  One made of letters alone is a single piece for the merge rules."""
+        merge = self.tokenizer.model.tokenize
+        letters = [word.isalpha() for word in words]
+        others = iter(self._ids([f" {word}" for word, plain in zip(words, letters) if not plain]))
+        return [np.array([t.id for t in merge(f" {word}".encode().decode("latin-1").translate(BYTE_NAMES))], self.width).tobytes()
+                if plain else next(others) for word, plain in zip(words, letters)]
+
     def _learn(self, words: set[str]) -> list[str]:
         """Look up words not known yet, together, and return them.
 
@@ -51,7 +62,7 @@ class TextEncoder:
             stem = word.rstrip(",.")
             parts[word] = (stem, word[len(stem):]) if stem and stem[-1].isalnum() else (word, "")
         stems = list({stem for stem, _ in parts.values()}.difference(self.words))
-        self.words.update(zip(stems, self._ids([f" {stem}" for stem in stems])))
+        self.words.update(zip(stems, self._word_ids(stems)))
         ends = list({end for _, end in parts.values()})
         ends = dict(zip(ends, self._ids(ends)))
         self.words.update((word, self.words[stem] + ends[end]) for word, (stem, end) in parts.items() if end)
