@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
 REMEMBERED_WORDS = 500_000
 TEXTS_AT_ONCE = 250
 LONG_WORD = 40
@@ -19,6 +18,11 @@ TWO_BLANKS = re.compile(r"\s\s")
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
 BYTE_NAMES = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
+SPACE = BYTE_NAMES[32]
+
+
+def byte_names(text: str) -> str:
+    return text.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_NAMES)
 
 
 def vocabulary_size(tokenizer: str) -> int:
@@ -38,18 +42,21 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.width = f"<u{width}"
+        self.code = {2: "H", 4: "I"}[width]
         self.words: dict[str, bytes] = {}
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.width).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self._packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a space before it.  One made of letters alone is a single piece for the merge rules."""
         merge = self.tokenizer.model.tokenize
         letters = [word.isalpha() for word in words]
         others = iter(self._ids([f" {word}" for word, plain in zip(words, letters) if not plain]))
-        return [np.array([t.id for t in merge(f" {word}".encode().decode("latin-1").translate(BYTE_NAMES))], self.width).tobytes()
+        return [self._packed([t.id for t in merge(SPACE + (word if word.isascii() else byte_names(word)))])
                 if plain else next(others) for word, plain in zip(words, letters)]
 
     def _learn(self, words: set[str]) -> list[str]:
