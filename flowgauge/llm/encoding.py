@@ -8,7 +8,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 TEXTS_AT_ONCE = 250
 LONG_WORD = 40
 # A single space between two other characters always begins a new piece, so texts can be
@@ -82,9 +82,10 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         cut = [CUT.split(text) if TWO_BLANKS.search(text) or text != text.strip() else text.split(" ") for text in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        new = self._learn({word for words in cut for word in words[1:]}.difference(self.words))
+        used = {word for words in cut for word in words[1:]}
+        if len(self.words) > REMEMBERED_WORDS:  # go on with those in use, which the frequent ones are
+            self.words = {word: self.words[word] for word in used if word in self.words}
+        new = self._learn(used.difference(self.words))
         for first, words in zip(self._ids([words[0] for words in cut]), cut):
             yield first + b"".join([self.words[word] for word in words[1:]])
         for word in new:
