@@ -35,10 +35,10 @@ def gear_hashes(codes: np.ndarray) -> np.ndarray:
 def chunk_ends(text: str) -> list[int]:
     """Where chunks end, in code points; the last one ends with the text."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    if not len(codes):
-        return []
     blank = np.append(codes <= 32, True)
     ends = np.flatnonzero(~blank[:-1] & blank[1:])
+    if not len(ends):
+        return [len(codes)] if len(codes) else []
     values = np.pad(gear_hashes(codes)[ends].astype(np.int64), REACH, constant_values=2**32)
     around = np.lib.stride_tricks.sliding_window_view(values, 2 * REACH + 1)
     own = around[:, REACH]

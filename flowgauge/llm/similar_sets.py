@@ -25,7 +25,7 @@ WIDTH = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 SPLITS = 2
-TOKENS = 16
+TOKENS = 32
 CROWDED = 400
 FACTORS = np.random.RandomState(7).randint(1, 2**62, TOKENS, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
