@@ -1,8 +1,7 @@
 """Completeness and shape profiles of flow tables, per capture.
 
-All profiles are map-side combined aggregations keyed by capture; the only
-operator that shuffles whole rows is `duplicate_rows`, and it only shuffles
-rows whose hash repeats.
+All profiles are map-side combined aggregations keyed by capture; none of them
+shuffles whole rows.
 """
 
 from __future__ import annotations
@@ -43,28 +42,20 @@ def duplicate_rows(flows: DataFrame) -> DataFrame:
     """capture_id, rows, duplicate_rows, duplicate_pct: rows equal to an
     earlier row on all exporter columns (NULL equals NULL).
 
-    Exact in two passes: rows are first counted per (capture, 64-bit row
-    hash); a hash seen once is a distinct row.  Only rows whose hash repeats
-    (true copies plus rare collisions) are then grouped on all columns.  The
-    heavy shuffle thus carries a hash, not 84 columns.
+    Rows are counted by capture and a 128-bit digest: two hashes of all
+    columns from different seeds.  Which columns are NULL is part of the digest,
+    as the hash function passes over NULLs.  Only digests and counts are
+    shuffled, and copies are combined before that.
     """
     cols = exporter_columns(flows)
     types = dict(flows.dtypes)
-    row_hash = F.expr("xxhash64(" + ", ".join(_hash_input(c, types[c]) for c in cols) + ") AS _h")
-    hashed = flows.select(KEY, *cols, row_hash)
-    per_hash = hashed.groupBy(KEY, "_h").agg(F.count(F.lit(1)).alias("_c"))
-    singles = per_hash.groupBy(KEY).agg(F.sum("_c").alias("rows"),
-                                        F.count_if(F.col("_c") == 1).alias("_single"))
-    repeated = per_hash.where(F.col("_c") > 1).select(KEY, "_h")
-    candidates = hashed.join(repeated, on=[KEY, "_h"], how="left_semi")
-    # Candidates are compared on one text key holding every column (field
-    # names included, so NULLs stay unambiguous) instead of 84 grouping keys.
-    row_text = F.expr("to_json(named_struct(" + ", ".join(
-        f"'{c}', {_hash_input(c, types[c])}" for c in cols) + ")) AS _row")
-    groups = candidates.select(KEY, "_h", row_text).groupBy(KEY, "_h", "_row").agg(F.lit(1).alias("_g"))
-    distinct_repeated = groups.groupBy(KEY).agg(F.count(F.lit(1)).alias("_multi"))
-    out = singles.join(distinct_repeated, on=KEY, how="left")
-    dup = F.col("rows") - F.col("_single") - F.coalesce(F.col("_multi"), F.lit(0))
+    values = [_hash_input(c, types[c]) for c in cols]
+    empty = [" | ".join(f"IF({q(c)} IS NULL, shiftleft(1L, {i}), 0L)" for i, c in enumerate(cols[at:at + 60]))
+             for at in range(0, len(cols), 60)]
+    digest = [F.expr(f"xxhash64({seed}, {', '.join(empty + values)}) AS _h{seed}") for seed in (1, 2)]
+    per_row = flows.select(KEY, *digest).groupBy(KEY, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
+    out = per_row.groupBy(KEY).agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
+    dup = F.col("rows") - F.col("_distinct")
     return out.select(
         KEY, F.col("rows").cast("long").alias("rows"), dup.cast("long").alias("duplicate_rows"),
         round_half_even(F.lit(100.0) * dup / F.col("rows"), 2).alias("duplicate_pct"),

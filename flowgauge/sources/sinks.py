@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.functions.columns import is_underwater
+
 
 def write_scorecard(scorecard: DataFrame, path: str) -> None:
     """Write the scorecard as one headed CSV file.  A value that could not be
@@ -18,7 +20,8 @@ def write_scorecard(scorecard: DataFrame, path: str) -> None:
         c = F.col(name).cast("string")
         if kind.startswith("array"):
             c = F.concat_ws(";", F.col(name))
-        cols.append((c if name in underwater else F.coalesce(c, F.lit("N/A"))).alias(name))
+        applies = is_underwater("dataset_type") if name in underwater else F.lit(True)
+        cols.append(F.coalesce(c, F.when(applies, F.lit("N/A"))).alias(name))
     (scorecard.select(*cols).orderBy("capture_id").coalesce(1)
      .write.mode("overwrite").option("header", True).csv(path))
 

@@ -92,3 +92,21 @@ def test_detectors_learn_separable_data(spark, model):
     preds = models.fit_predict(model, train, test, ["flow_duration", "flow_iat_mean", "tot_fwd_pkts"])
     acc = evaluate.binary_metrics(preds, ["capture_id"]).collect()[0]["accuracy"]
     assert acc >= 0.95
+
+
+@pytest.mark.parametrize("model", models.MODELS)
+def test_captures_without_training_rows_are_predicted(spark, model):
+    df = _separable(spark, n=80)
+    unseen = df.where(F.col("_pos") < 5).withColumn("capture_id", F.lit(2).cast("long"))
+    test = df.where(F.col("_pos") % 4 == 0).unionByName(unseen)
+    preds = models.fit_predict(model, df.where(F.col("_pos") % 4 != 0), test, ["flow_duration", "flow_iat_mean", "tot_fwd_pkts"])
+    found = preds.groupBy("capture_id").agg(F.count("prediction").alias("n"), F.max("prediction").alias("most")).collect()
+    assert {r.capture_id: r.n for r in found} == {1: 20, 2: 5} and {r.capture_id: r.most for r in found}[2] == 0
+
+
+def test_consistency_forests_leave_out_captures_without_values(spark):
+    df = _separable(spark, n=60).withColumns({"split": F.when(F.col("_pos") % 3 == 0, "test").otherwise("train"),
+                                              "label_strict": (F.col("_pos") % 2).cast("int")}).drop("label_class")
+    empty = df.withColumns({"capture_id": F.lit(2).cast("long"), "flow_duration": F.lit(None).cast("double")})
+    scores, importances = evaluate.consistency_forests(df.unionByName(empty), ["flow_duration", "flow_iat_mean", "tot_fwd_pkts"], trees=3)
+    assert [r.capture_id for r in scores.collect()] == [1] and importances.count() == 3
