@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowgauge.operators import neighbours, sampling
@@ -67,10 +68,12 @@ def test_folds_are_balanced(spark):
             assert max(sizes) - min(sizes) <= 1
 
 
-def test_nearest_matches_brute_force(spark):
+@pytest.mark.parametrize("cell_points, pieces", [(4096, 64), (40, 4), (3, 2)])
+def test_nearest_matches_brute_force(spark, cell_points, pieces):
     rnd = random.Random(11)
     pts = [(1, i, rnd.gauss(0, 1) ** 3, rnd.gauss(0, 1), float(rnd.randint(0, 3))) for i in range(300)]
     pts += [(1, 300 + i, 0.5, 0.5, 1.0) for i in range(6)]  # repeated points
+    pts = [(1, 306 + i, 1e6 * (i + 1), -1e7, 2.0) for i in range(5)] + pts  # far outliers
     refs_rows = {}
     for _, _, x, y, z in pts:
         refs_rows[(x, y, z)] = refs_rows.get((x, y, z), 0) + 1
@@ -80,7 +83,7 @@ def test_nearest_matches_brute_force(spark):
                                     "g bigint, qid bigint, x double, y double, z double")
     k = 4
     got = neighbours.nearest(queries, refs.withColumn("tag", F.lit(0)), ["g"], ["x", "y", "z"], k, "qid", ["tag"],
-                             exclude_self_weight=True).collect()
+                             exclude_self_weight=True, cell_points=cell_points, pieces=pieces).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r["qid"], []).append((r["_d"], r["_w"], r["_cum"]))
