@@ -30,6 +30,15 @@ def variability_value() -> Column:
     return F.when(F.avg(dur) > 0, F.stddev_samp(dur) / F.avg(dur))
 
 
+def baseline_pairs(flows: DataFrame, captures: DataFrame) -> DataFrame:
+    """capture_id and baseline_capture_id of underwater captures where both captures have flows."""
+    present = flows.select(KEY).distinct()
+    water = captures.where(is_underwater("dataset_type")).select(KEY, "baseline_capture_id")
+    return (water.join(present, on=KEY, how="left_semi")
+            .join(present.withColumnRenamed(KEY, "baseline_capture_id"), on="baseline_capture_id", how="left_semi")
+            .select(KEY, "baseline_capture_id"))
+
+
 def baseline_check(clamped: DataFrame, captures: DataFrame, value: Column,
                    threshold: Callable[[Column], Column], passes: Callable[[Column, Column], Column]) -> DataFrame:
     """capture_id, baseline_capture_id, value, baseline_value, threshold,

@@ -38,22 +38,26 @@ def _hash_input(name: str, kind: str) -> str:
     return f"{q(name)} + 0.0" if kind == "double" else q(name)
 
 
-def duplicate_rows(flows: DataFrame) -> DataFrame:
-    """capture_id, rows, duplicate_rows, duplicate_pct: rows equal to an
-    earlier row on all exporter columns (NULL equals NULL).
+def row_digest(flows: DataFrame) -> list[Column]:
+    """`_h1` and `_h2`: two hashes of all exporter columns from different seeds, together a 128-bit digest of a row.
 
-    Rows are counted by capture and a 128-bit digest: two hashes of all
-    columns from different seeds.  Which columns are NULL is part of the digest,
-    as the hash function passes over NULLs.  Only digests and counts are
-    shuffled, and copies are combined before that.
-    """
+    Which columns are NULL is part of the digest, as the hash function passes over NULLs."""
     cols = exporter_columns(flows)
     types = dict(flows.dtypes)
     values = [_hash_input(c, types[c]) for c in cols]
     empty = [" | ".join(f"IF({q(c)} IS NULL, shiftleft(1L, {i}), 0L)" for i, c in enumerate(cols[at:at + 60]))
              for at in range(0, len(cols), 60)]
-    digest = [F.expr(f"xxhash64({seed}, {', '.join(empty + values)}) AS _h{seed}") for seed in (1, 2)]
-    per_row = flows.select(KEY, *digest).groupBy(KEY, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
+    return [F.expr(f"xxhash64({seed}, {', '.join(empty + values)}) AS _h{seed}") for seed in (1, 2)]
+
+
+def duplicate_rows(flows: DataFrame) -> DataFrame:
+    """capture_id, rows, duplicate_rows, duplicate_pct: rows equal to an
+    earlier row on all exporter columns (NULL equals NULL).
+
+    Rows are counted by capture and digest.  Only digests and counts are
+    shuffled, and copies are combined before that.
+    """
+    per_row = flows.select(KEY, *row_digest(flows)).groupBy(KEY, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
     out = per_row.groupBy(KEY).agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
     dup = F.col("rows") - F.col("_distinct")
     return out.select(

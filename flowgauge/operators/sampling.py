@@ -105,6 +105,33 @@ def stratified_split(df: DataFrame, test_tenths: int = 3, label: str = "label_st
     return out.drop("_rank", "_size", "_ntest")
 
 
+def _class_quota(counts: DataFrame, groups: list[str], label: str, held: str, parts: int, name: str) -> DataFrame:
+    """Add `name`: how many of a class's `held` rows go to a draw of ceil(all / parts) rows of the group.
+
+    Each class gets its exact share rounded down or up, up for the largest remainders."""
+    group = Window.partitionBy(*groups)
+    total = F.sum(held).over(group)
+    counts = counts.withColumn("_all", F.greatest(total, F.lit(1))).withColumn("_draw", F.ceil(total / parts).cast("long"))
+    exact = f"CAST({held} AS DECIMAL(19, 0)) * CAST(_draw AS DECIMAL(19, 0))"
+    counts = counts.withColumn("_down", F.expr(f"CAST(({exact}) DIV _all AS BIGINT)")).withColumn("_rest", F.expr(f"({exact}) % _all"))
+    order = F.row_number().over(group.orderBy(F.desc("_rest"), label))
+    up = order <= F.col("_draw") - F.sum("_down").over(group)
+    return counts.withColumn(name, F.col("_down") + up.cast("long")).drop("_all", "_draw", "_down", "_rest")
+
+
+def stratified_benchmark_split(df: DataFrame, label: str = "label_class", seed: int = SEED,
+                               groups: list[str] = [KEY]) -> DataFrame:
+    """Add `split` for rows without flow ids: a quarter of each capture's rows (rounded up) is 'test', a third of
+    the others (rounded up) 'validation', the rest 'train'.  Each split keeps the capture's class shares."""
+    ranked = hashed_rank(df, [*groups, label], ROW_ID, seed, "stratified_benchmark_split")
+    counts = _class_quota(df.groupBy(*groups, label).agg(F.count(F.lit(1)).alias("_c")), groups, label, "_c", 4, "_test")
+    counts = _class_quota(counts.withColumn("_c", F.col("_c") - F.col("_test")), groups, label, "_c", 3, "_validation")
+    out = attach_small(ranked, counts.drop("_c"), on=[*groups, label], how="inner")
+    split = (F.when(F.col("_rank") < F.col("_test"), "test")
+             .when(F.col("_rank") < F.col("_test") + F.col("_validation"), "validation").otherwise("train"))
+    return out.withColumn("split", split).drop("_rank", "_size", "_test", "_validation")
+
+
 def stratified_folds(df: DataFrame, folds: int = 10, label: str = "label_class", seed: int = SEED,
                      groups: list[str] = [KEY]) -> DataFrame:
     """Add `fold` 0..folds-1: within each capture and class, rows in seeded

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.operators import evaluate, models, perturb, sampling
+from flowgauge.operators import baseline, evaluate, models, perturb, sampling
 from flowgauge.operators.sampling import BENCHMARK_FEATURES, CONSISTENCY_FEATURES, SEED
 from flowgauge.session import cut_lineage
 from flowgauge.sources.tables import read_captures, read_flows, read_noise_profiles
@@ -75,6 +75,12 @@ def stratified_split(spark: SparkSession, folder: str, seed: int = SEED) -> Data
     return out.select(KEY, *CONSISTENCY_FEATURES, "label_strict", "split")
 
 
+def stratified_benchmark_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Benchmark rows split for tables without flow ids, keeping class shares."""
+    out = sampling.stratified_benchmark_split(_bench(spark, folder), seed=seed)
+    return out.select(KEY, *BENCHMARK_FEATURES, "label_class", "split")
+
+
 def _predictions(spark: SparkSession, folder: str, model: str) -> DataFrame:
     split = _split(spark, folder)
     train = split.where(F.col("split") == "train")
@@ -112,28 +118,8 @@ def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_detector(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """What each detector is fitted on per capture: training rows, rows
-    added by oversampling and whether features are standardized first."""
-    split = _split(spark, folder)
-    train = split.where(F.col("split") == "train")
-    raw = sampling.smote(train.select(KEY, "flow_id", *BENCHMARK_FEATURES, "label_class", *sampling.ROW_ID),
-                         BENCHMARK_FEATURES, seed=seed)
-    z = sampling.standardize(split).where(F.col("split") == "train")
-    coords = ["z_" + f for f in BENCHMARK_FEATURES]
-    scaled = sampling.smote(z.select(KEY, "flow_id", *coords, "label_class", *sampling.ROW_ID), coords, seed=seed)
-    rows = []
-    for name in models.MODELS:
-        src = scaled if name in models.SCALED else raw
-        rows.append(src.groupBy(KEY).agg(
-            F.count_if(~F.col("synthetic")).cast("long").alias("train_rows"),
-            F.count_if(F.col("synthetic")).cast("long").alias("synthetic_rows"),
-            F.count_if(F.col("label_class") == 1).cast("long").alias("attack_rows"),
-            F.count_if(F.col("label_class") == 0).cast("long").alias("benign_rows"))
-            .withColumn("model", F.lit(name)).withColumn("standardized", F.lit(name in models.SCALED)))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(KEY, "model", "standardized", "train_rows", "synthetic_rows", "attack_rows", "benign_rows")
+    """Fit every detector on each capture's training rows: what it was fitted on, and how well it does on the validation rows."""
+    return evaluate.fitted_detectors(_split(spark, folder, seed), BENCHMARK_FEATURES, seed=seed)
 
 
 def cross_validate(spark: SparkSession, folder: str, folds: int = 10) -> DataFrame:
@@ -206,6 +192,12 @@ def robustness_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.widen_metrics(metrics, [KEY, "split", "model"], profiles)
 
 
+def transfer_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """How well detectors trained on a land capture work on the underwater captures compared with it."""
+    pairs = baseline.baseline_pairs(read_flows(spark, folder).select(KEY), read_captures(spark, folder))
+    return evaluate.transfer_detection(_split(spark, folder), pairs, BENCHMARK_FEATURES)
+
+
 def run_detection_benchmark(spark: SparkSession, folder: str, out_dir: str, folds: int = 10) -> None:
     """Write the cross-validation, validation and test result tables, keyed
     by model and partitioned by capture."""

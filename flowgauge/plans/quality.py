@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions.columns import DOUBLE_COLUMNS
-from flowgauge.operators import baseline, classes, clean, distributions, profile, rules, score
-from flowgauge.sources.tables import read_captures, read_flows
+from flowgauge.operators import baseline, classes, clean, deliveries, distributions, profile, rules, score
+from flowgauge.session import cut_lineage, new_folder
+from flowgauge.sources.tables import read_captures, read_flows, read_table
 
 
 def _flows(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
@@ -257,6 +258,34 @@ def capture_flows(spark: SparkSession, folder: str) -> DataFrame:
     return capture_files.parsed_flows(capture_files.classify_lines(read_capture_lines(spark, folder)))
 
 
+def clean_captures(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Clean every capture, write the flows left to `out_dir` (default: a new folder beside the checkpoints) and
+    report what was removed and how the score changed."""
+    flows = _flows(spark, folder)
+    out_dir = out_dir or new_folder(spark, "clean-flows")
+    deliveries.clean_flows(flows).write.parquet(out_dir)
+    return deliveries.cleaning_report(flows, spark.read.parquet(out_dir))
+
+
+def _source_flows(spark: SparkSession, folder: str) -> DataFrame:
+    from flowgauge.sources import capture_files
+    return capture_files.parsed_flows(capture_files.classify_lines(read_table(spark, folder, "source_lines")))
+
+
+def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How score and class balance change when files that came after the collection window are left out."""
+    return deliveries.late_file_impact(read_table(spark, folder, "source_lines"), _source_flows(spark, folder),
+                                       read_captures(spark, folder))
+
+
+def capture_flow_reconciliation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the flows in the delivered files are those that were loaded.  Flow ids and timestamps with missing, extra or
+    differing flows are written to `out_dir` (default: a new folder beside the checkpoints)."""
+    matched = cut_lineage(deliveries.match_flows(_source_flows(spark, folder).drop("file_id", "line_no"), _flows(spark, folder)))
+    matched.where("differing + missing + extra > 0").write.parquet(out_dir or new_folder(spark, "unmatched-flows"))
+    return deliveries.reconciliation(matched)
+
+
 def validate_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The full validation of each capture as one long table (capture_id,
     section, metric, feature, value, detail): completeness, flow

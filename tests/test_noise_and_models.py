@@ -3,10 +3,13 @@
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowgauge.functions.randomness import draw_binomial
 from flowgauge.operators import evaluate, models, perturb
+from flowgauge.operators.trees import forest_votes
 
 PROFILES = [
     perturb.NoiseProfile("base", 0.0, 0.0, 0.0, None, None),
@@ -56,6 +59,23 @@ def test_packet_loss_bounds_and_mean(spark):
     assert abs(sum(new) - expected) < 5 * sd
 
 
+def test_binomial_draws_have_the_moments_of_the_distribution():
+    size, n, p = 100_000, 5000, 0.02
+    keys = np.random.default_rng(3).integers(0, 2**64, size, np.uint64)
+    drawn = draw_binomial(np.full(size, n), np.full(size, p), keys)
+    deviation = (n * p * (1 - p)) ** 0.5
+    assert abs(drawn.mean() - n * p) < 5 * deviation / size ** 0.5
+    assert abs(drawn.std() / deviation - 1) < 0.02
+    assert abs((((drawn - n * p) / deviation) ** 3).mean() - (1 - 2 * p) / deviation) < 0.05
+
+
+def test_binomial_draws_of_few_and_of_very_many_trials():
+    n = np.array([0, 1, 7, 2**26 + 5, 2**26 + 5, 9])
+    drawn = draw_binomial(n, np.array([0.5, 0.0, 1.0, 0.5, 1.0, 0.5]), np.arange(6).astype(np.uint64))
+    assert drawn[:3].tolist() == [0, 0, 7] and drawn[4] == n[4] and 0 <= drawn[5] <= 9
+    assert abs(drawn[3] - n[3] / 2) < 6 * (n[3] / 4) ** 0.5
+
+
 def test_jitter_deviation(spark):
     prof = [perturb.NoiseProfile("j", None, 0.2, None, None, None)]
     out = perturb.perturb(_rows(spark, 4000), prof, steps=("jitter",)).collect()
@@ -110,3 +130,42 @@ def test_consistency_forests_leave_out_captures_without_values(spark):
     empty = df.withColumns({"capture_id": F.lit(2).cast("long"), "flow_duration": F.lit(None).cast("double")})
     scores, importances = evaluate.consistency_forests(df.unionByName(empty), ["flow_duration", "flow_iat_mean", "tot_fwd_pkts"], trees=3)
     assert [r.capture_id for r in scores.collect()] == [1] and importances.count() == 3
+
+
+def test_a_tree_separates_all_cells_and_a_forest_votes():
+    rng = np.random.default_rng(1)
+    bins = np.unique(rng.integers(0, 12, (300, 3)), axis=0)
+    attack, rows = rng.integers(0, 2, len(bins)), rng.integers(1, 5, len(bins))
+    tree = forest_votes(bins, attack, rows, bins, trees=1, tried=3, resample=False, n_bins=12, seed=0)
+    assert (tree == attack).all()
+    forest = forest_votes(bins, attack, rows, bins, trees=60, tried=1, resample=True, n_bins=12, seed=0)
+    assert ((forest > 30) == attack).mean() > 0.9 and forest.min() >= 0 and forest.max() <= 60
+
+
+FEATURES = ["flow_duration", "flow_iat_mean", "tot_fwd_pkts"]
+
+
+def test_cross_validation_laws(spark):
+    out = evaluate.cross_validate(_separable(spark, n=90), FEATURES, folds=3).collect()
+    assert sorted(r.model for r in out) == models.MODELS
+    for r in out:
+        assert all(0 <= r[f"cv_{m}_mean"] <= 1 and r[f"cv_{m}_std"] >= 0 for m in ("acc", "prec", "rec", "f1")) and r.cv_acc_mean > 0.9
+
+
+def test_transferred_detectors_are_fitted_on_the_baseline_only(spark):
+    split = F.when(F.col("_pos") % 4 == 0, "test").otherwise("train")
+    land = _separable(spark, n=80).withColumn("split", split)
+    # The capture under water labels the same flows the other way round.
+    water = land.withColumns({"capture_id": F.lit(2).cast("long"), "label_class": 1 - F.col("label_class"), "_file": F.lit(8).cast("long")})
+    pairs = spark.createDataFrame([(2, 1), (3, 1)], "capture_id bigint, baseline_capture_id bigint")
+    out = evaluate.transfer_detection(land.unionByName(water), pairs, FEATURES, ["DT", "KNN"]).collect()
+    assert {(r.capture_id, r.model, r.rows) for r in out} == {(2, "DT", 80), (2, "KNN", 80), (3, "DT", 0), (3, "KNN", 0)}
+    assert all(r.baseline_f1 > 0.9 and r.f1 < 0.1 and r.f1_drop == r.baseline_f1 - r.f1 for r in out)
+
+
+def test_fitted_detectors_report_their_training_rows(spark):
+    df = _separable(spark, n=90).withColumn("split", F.when(F.col("_pos") % 5 == 0, "validation").otherwise("train"))
+    out = {r.model: r for r in evaluate.fitted_detectors(df, FEATURES, ["DT", "SVM"]).collect()}
+    assert out["SVM"].standardized and not out["DT"].standardized
+    for r in out.values():
+        assert (r.train_rows, r.synthetic_rows, r.validation_rows) == (72, r.attack_rows - r.benign_rows, 18) and r.accuracy > 0.9

@@ -59,6 +59,21 @@ def test_stratified_split_counts(spark):
             assert abs(t - 0.3 * c) < 1
 
 
+def test_benchmark_split_without_flow_ids_keeps_class_shares(spark):
+    out = sampling.stratified_benchmark_split(_bench_rows(spark).drop("flow_id")).collect()
+    for cid in (1, 2):
+        rows = [r for r in out if r["capture_id"] == cid]
+        n_test = math.ceil(len(rows) / 4)
+        n_val = math.ceil((len(rows) - n_test) / 3)
+        counts = {s: sum(r["split"] == s for r in rows) for s in ("test", "validation")}
+        assert counts == {"test": n_test, "validation": n_val}
+        for cls in (0, 1):
+            of = [r["split"] for r in rows if r["label_class"] == cls]
+            left = len(of) - of.count("test")
+            assert abs(of.count("test") - len(of) * n_test / len(rows)) < 1
+            assert abs(of.count("validation") - left * n_val / (len(rows) - n_test)) < 1
+
+
 def test_folds_are_balanced(spark):
     out = sampling.stratified_folds(_bench_rows(spark)).collect()
     for cid in (1, 2):
