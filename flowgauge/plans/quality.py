@@ -1,7 +1,7 @@
 """Quality jobs over a folder of capture tables.
 
 Each function takes a session and the folder holding the Parquet tables
-and returns the job's DataFrame; nothing is collected.
+and returns the job's DataFrame.
 """
 
 from __future__ import annotations
