@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -41,6 +42,8 @@ class TextEncoder:
     def __init__(self, tokenizer: str, width: int):
         from tokenizers import Tokenizer
 
+        # The tasks of an executor already use all its cores; threads of the tokenizer would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.code = {2: "H", 4: "I"}[width]
         self.words: dict[str, bytes] = {}
