@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -49,7 +50,10 @@ class TextEncoder:
         self.words: dict[str, bytes] = {}
 
     def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+        packed = array(self.code, ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [self._packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -67,15 +71,17 @@ class TextEncoder:
 
         Closing stops and commas after a letter or digit are a piece of their own, so `word,` needs only `word`.
         """
-        parts = {}
+        closed = {}
         for word in words:
-            stem = word.rstrip(",.")
-            parts[word] = (stem, word[len(stem):]) if stem and stem[-1].isalnum() else (word, "")
-        stems = list({stem for stem, _ in parts.values()}.difference(self.words))
+            if word[-1:] in (",", "."):
+                stem = word.rstrip(",.")
+                if stem and stem[-1].isalnum():
+                    closed[word] = stem, word[len(stem):]
+        stems = list(words.difference(closed).union(stem for stem, _ in closed.values()).difference(self.words))
         self.words.update(zip(stems, self._word_ids(stems)))
-        ends = list({end for _, end in parts.values()})
+        ends = list({end for _, end in closed.values()})
         ends = dict(zip(ends, self._ids(ends)))
-        self.words.update((word, self.words[stem] + ends[end]) for word, (stem, end) in parts.items() if end)
+        self.words.update((word, self.words[stem] + ends[end]) for word, (stem, end) in closed.items())
         return [*words, *stems]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -85,12 +91,13 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         cut = [CUT.split(text) if TWO_BLANKS.search(text) or text != text.strip() else text.split(" ") for text in texts]
-        used = {word for words in cut for word in words[1:]}
+        used = set().union(*(words[1:] for words in cut))
         if len(self.words) > REMEMBERED_WORDS:  # go on with those in use, which the frequent ones are
             self.words = {word: self.words[word] for word in used if word in self.words}
         new = self._learn(used.difference(self.words))
+        known = self.words.__getitem__
         for first, words in zip(self._ids([words[0] for words in cut]), cut):
-            yield first + b"".join([self.words[word] for word in words[1:]])
+            yield first + b"".join(map(known, words[1:]))
         for word in new:
             if len(word) > LONG_WORD:
                 self.words.pop(word, None)
