@@ -8,7 +8,9 @@ buffer, which breaks on a capture holding a third of all rows.  Instead:
    at most n / accuracy);
 2. one pass counts the values below each bracket and the distinct values
    inside it (map-side combined);
-3. a window over the few bracketed values per group finds the exact order
+3. each bracket is cut into SLICES slices of equal width, whose counts tell
+   which one or two hold the wanted ranks;
+4. a window over the values of those slices alone finds the exact order
    statistics, which are interpolated at position (n - 1) p.
 
 Small groups (under SMALL_GROUP rows) use their whole [min, max] range as the
@@ -26,6 +28,7 @@ from flowgauge.functions.joins import attach_small
 ACCURACY = 10_000
 _WIDEN = 4.0 / ACCURACY
 SMALL_GROUP = 10_000
+SLICES = 1_024
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
@@ -69,18 +72,28 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     cand = counted.where(F.col("_v").isNotNull())
 
     # Per group and wanted quantile: the target ranks and the count below.
-    targets = stats.select(
-        *keys, "_n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_pi"), F.lit(p).alias("_p")) for i, p in enumerate(ps)])).alias("_t"),
-    ).select(*keys, "_n", "_t._pi", "_t._p")
+    wanted = [F.struct(F.lit(i).alias("_pi"), F.lit(p).alias("_p"), F.col(f"_lo{i}").alias("_lo"), F.col(f"_hi{i}").alias("_hi"))
+              for i, p in enumerate(ps)]
+    targets = stats.select(*keys, "_n", F.explode(F.array(*wanted)).alias("_t")).select(*keys, "_n", "_t.*")
     targets = targets.join(below, on=[*keys, "_pi"], how="left").fillna({"_below": 0})
     targets = targets.withColumn("_r", (F.col("_n") - 1).cast("double") * F.col("_p"))
     targets = targets.withColumn("_k", F.floor("_r").cast("long"))
     targets = targets.withColumn("_k2", F.least(F.col("_k") + 1, F.col("_n") - 1))
 
-    w = Window.partitionBy(*keys, "_pi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = attach_small(cand, targets, on=[*keys, "_pi"], how="inner")
-    ranked = ranked.withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1)
+    # Halved bounds keep the width of any bracket finite.  Rounding never swaps two values, so slices are in order.
+    width = F.col("_hi") / 2 - F.col("_lo") / 2
+    place = F.when(width > 0, F.floor((F.col("_v") / 2 - F.col("_lo") / 2) / width * SLICES)).otherwise(0)
+    cand = attach_small(cand, targets, on=[*keys, "_pi"], how="inner").withColumn("_slice", place)
+    slice_keys = [*keys, "_pi", "_slice"]
+    in_order = Window.partitionBy(*keys, "_pi").orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
+    slices = (cand.groupBy(*slice_keys, "_below", "_k", "_k2").agg(F.sum("_c").alias("_size"))
+              .withColumn("_next", F.col("_below") + F.sum("_size").over(in_order))
+              .withColumn("_first", F.col("_next") - F.col("_size"))
+              .where((F.col("_first") <= F.col("_k2")) & (F.col("_k") < F.col("_next")))
+              .select(*slice_keys, "_first"))
+    w = Window.partitionBy(*slice_keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cand.join(slices, on=slice_keys)
+    ranked = ranked.withColumn("_end", F.col("_first") + F.sum("_c").over(w) - 1)
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c") + 1)
     picked = ranked.groupBy(*keys, "_pi", "_n", "_r", "_k").agg(
         F.max(F.when((F.col("_start") <= F.col("_k")) & (F.col("_k") <= F.col("_end")), F.col("_v"))).alias("_a"),

@@ -25,6 +25,7 @@ BENCHMARK_FEATURES = ["flow_duration", "flow_iat_mean", "tot_fwd_pkts"]
 CONSISTENCY_FEATURES = ["tot_fwd_pkts", "tot_bwd_pkts", "flow_duration", "flow_byts_s", "flow_pkts_s",
                         "flow_iat_mean"]
 SEED = 42
+QUOTA_BLOCK = 65_536
 
 
 def benchmark_input(flows: DataFrame, features: list[str] = BENCHMARK_FEATURES) -> DataFrame:
@@ -197,10 +198,13 @@ def smote(train: DataFrame, coords: list[str], label: str = "label_class", k: in
     nb_lists = nb.groupBy("_pid").agg(F.array_sort(F.collect_list(
         F.struct("_cum", "_w", *[F.col("n_" + c) for c in coords]))).alias("_nbrs"))
 
-    synth = minority.where(F.col("_quota") > 0).select(
-        *groups, "_pid", *coords, *ROW_ID, "_kk", "_minority",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_quota"))).alias("_s"))
-    synth = synth.join(nb_lists, on="_pid", how="left")
+    # New rows are made in blocks spread over the tasks, so a row with a huge quota is not one task's work.
+    last_block = F.floor((F.col("_quota") - 1) / QUOTA_BLOCK)
+    blocks = minority.where(F.col("_quota") > 0).join(nb_lists, on="_pid", how="left").select(
+        *groups, *coords, *ROW_ID, "_kk", "_minority", "_quota", "_nbrs",
+        F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block")).repartition(*ROW_ID, "_block")
+    first = F.col("_block") * QUOTA_BLOCK + 1
+    synth = blocks.withColumn("_s", F.explode(F.sequence(first, F.least("_quota", first + (QUOTA_BLOCK - 1)))))
     draw_ids = [F.col(c) for c in ROW_ID] + [F.col("_s")]
     j = F.floor(uniform(seed, "smote_pick", *draw_ids) * F.col("_kk")).cast("long")
     u = uniform(seed, "smote_gap", *draw_ids)

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +180,19 @@ def test_histogram_edges(spark):
     assert dur == [(0, 1), (1, 1), (2, 1), (3, 2)]
     const = [r for r in rows if r["feature"] == "flow_iat_mean"]
     assert sum(r["count"] for r in const) == 5 and min(r["bin_lo"] for r in const) == 6.5
+
+
+def test_quantiles_of_large_groups_match_numpy(spark):
+    """Groups above the size whose whole range is one bracket: smooth, mostly ties, and with values near the largest double."""
+    draw = np.random.default_rng(3)
+    groups = {"smooth": draw.lognormal(0, 3, 30_000), "ties": draw.integers(0, 4, 30_000).astype(float),
+              "wide": np.concatenate([draw.normal(0, 1, 20_000), np.repeat([-1.7e308, 1.7e308], 3_000)])}
+    rows = pd.DataFrame({"capture_id": np.repeat(list(groups), [len(v) for v in groups.values()]),
+                         "v": np.concatenate(list(groups.values()))})
+    probs = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
+    found = exact_quantiles(spark.createDataFrame(rows), ["capture_id"], "v", probs).collect()
+    assert len(found) == 3
+    for row in found:
+        values = np.sort(groups[row["capture_id"]])
+        for name, p in probs.items():
+            assert row[name] == pytest.approx(np.quantile(values, p), rel=1e-12)

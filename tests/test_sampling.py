@@ -139,3 +139,15 @@ def test_standardize_train_moments(spark):
         stats = z.groupBy("capture_id").agg(F.avg("z_" + f).alias("m"), F.stddev_pop("z_" + f).alias("s")).collect()
         for r in stats:
             assert abs(r["m"]) < 1e-9 and abs(r["s"] - 1) < 1e-9
+
+
+def test_smote_is_the_same_in_small_blocks(spark, monkeypatch):
+    rows = [("c", f"f{i}", float(i), float(i % 7), int(i < 4), 1, i) for i in range(60)]
+    df = spark.createDataFrame(rows, "capture_id string, flow_id string, x double, y double, label_class int, _file long, _pos long")
+
+    def balanced():
+        return sorted(map(tuple, sampling.smote(df, ["x", "y"]).where("synthetic").select("x", "y", "_file", "_pos").collect()))
+
+    whole = balanced()
+    monkeypatch.setattr(sampling, "QUOTA_BLOCK", 3)
+    assert len(whole) == 52 and balanced() == whole
