@@ -1,92 +1,170 @@
-"""Remove passages that repeat across documents, by content-defined chunks.
+"""Remove passages that repeat across documents.
 
-A gear hash rolls over the last 32 characters.  A chunk ends at a word whose hash is smaller
-than those of the `REACH` words on either side, so cuts depend on the text nearby alone: an
-insertion changes the chunks around it, and a passage is cut alike wherever it stands.
-Equal chunks have equal digests.  Adjacent chunks that occur elsewhere too form a passage; in passages
-that are long enough, all but the first copy of a chunk, in order of `doc_id` and position, are repeats.
+A passage is a run of whole words; how they are spaced doesn't matter.  Every stretch of `least` characters has a
+sample: the run of `GRAM` characters in it whose hash is smallest.  Equal stretches have equal samples, wherever they
+stand, so only text around samples that occur again can repeat.  There, every run of words just long enough is
+compared by its hash.  All but the first copy of such a run, in order of `doc_id` and position, are repeats, and
+those that overlap or touch form a passage.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-from hashlib import blake2b
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm.tables import stored
+from flowgauge.llm.tables import small_side, stored
 
-REACH = 4
-GEAR = np.array([zlib.crc32(bytes([b, 171])) for b in range(256)], np.uint32)
+GRAM = 24
+BASE = 0x9E3779B97F4A7C15
 
 
-def gear_hashes(codes: np.ndarray) -> np.ndarray:
-    """Hash of the 32 characters up to each one: every step back shifts a character's gear value by one bit."""
-    rolled = GEAR[codes & 255]
-    for step in (1, 2, 4, 8, 16):
-        rolled = np.concatenate([rolled[:step], rolled[step:] + (rolled[:-step] << np.uint32(step))])
-    return rolled
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values so that every bit depends on all others."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
 
 
-def chunk_ends(text: str) -> list[int]:
-    """Where chunks end, in code points; the last one ends with the text."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    blank = np.append(codes <= 32, True)
-    ends = np.flatnonzero(~blank[:-1] & blank[1:])
-    if not len(ends):
-        return [len(codes)] if len(codes) else []
-    values = np.pad(gear_hashes(codes)[ends].astype(np.int64), REACH, constant_values=2**32)
-    around = np.lib.stride_tricks.sliding_window_view(values, 2 * REACH + 1)
-    own = around[:, REACH]
-    cuts = ends[(own < around[:, :REACH].min(axis=1)) & (own <= around[:, REACH + 1:].min(axis=1))] + 1
-    return [*cuts[cuts < len(codes)].tolist(), len(codes)]
+def extreme_of_each(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """`pick` (np.minimum or np.maximum) over every `width` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
 
 
-def chunk_documents(docs: DataFrame) -> DataFrame:
-    """All chunks: `doc_id`, `start`, `end` and a 128-bit digest in two parts."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class SpacedText:
+    """A text as words with one blank after each.
+
+    `words` holds where words begin there, and last its length; `ends` where they end in the text itself,
+    the last one with the text.
+    """
+
+    def __init__(self, text: str) -> None:
+        codes = np.append(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 32).astype(np.uint64)
+        blank = codes <= 32
+        kept = ~blank
+        kept[1:] |= kept[:-1].copy()
+        self.ends = np.flatnonzero(kept & blank)
+        self.ends[-1:] = len(codes) - 1
+        codes = np.where(blank, np.uint64(32), codes)[kept]
+        self.words = np.append(0, np.flatnonzero(codes == 32) + 1)
+        self.size = len(codes)
+        powers = np.multiply.accumulate(np.full(self.size, BASE, np.uint64))
+        self.inverse = np.multiply.accumulate(np.full(self.size + 1, pow(BASE, -1, 2**64), np.uint64))
+        self.sums = np.append(np.uint64(0), np.cumsum(mixed(codes + np.uint64(1)) * powers))
+
+    def hashes(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """Hashes of the stretches between `starts` and `ends`, equal for equal stretches."""
+        return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+    def samples(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sample of every stretch of `least` characters, and each run of characters that is one, once."""
+        if self.size < least:
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        width = least - GRAM + 1
+        grams = self.hashes(slice(0, self.size - GRAM + 1), slice(GRAM, None))
+        smallest = extreme_of_each(np.minimum, grams, width)
+        return smallest, grams[extreme_of_each(np.maximum, np.pad(smallest, width - 1), width) == grams]
+
+    def word_runs(self, least: int, again: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end in the text, and hash, of word runs of `least` characters whose samples are in `again`.
+
+        These are the shortest such runs from each word on and up to each word, so together they cover any longer
+        run to both its ends.  Equal runs that overlap, as in a row of equal words, are joined to one.
+        """
+        number = np.arange(len(self.words))
+        after = np.searchsorted(self.words, self.words + least)
+        before = np.searchsorted(self.words, self.words - least, side="right") - 1
+        onward, back = after < len(number), before >= 0
+        pairs = np.unique(np.concatenate([number[onward] * len(number) + after[onward], before[back] * len(number) + number[back]]))
+        first, last = np.divmod(pairs, len(number))
+        known = np.isin(self.samples(least)[0], again)
+        kept = known[self.words[first]] & known[self.words[last] - least]
+        first, last = first[kept], last[kept]
+        values = self.hashes(self.words[first], self.words[last])
+        order = np.lexsort((first, values))
+        first, last, values = first[order], last[order], values[order]
+        apart = np.append(True, (values[1:] != values[:-1]) | (first[1:] >= last[:-1]))[:len(values)]
+        begins = np.flatnonzero(apart)
+        first, last, values = first[begins], last[np.append(begins[1:], len(apart)) - 1] if len(begins) else last, values[begins]
+        return np.append(0, self.ends)[first], self.ends[last - 1], values
+
+
+def find_samples(texts: DataFrame, least: int) -> DataFrame:
+    """`doc_id`, `sample` and `times` for every different sample of each document."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(SpacedText(t).samples(least)[1], return_counts=True) for t in batch["text"]]
+            if found:
+                yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(s) for s, _ in found]),
+                                    "sample": np.concatenate([s for s, _ in found]).view(np.int64),
+                                    "times": np.concatenate([n for _, n in found])})
+
+    return texts.mapInPandas(find, "doc_id long, sample long, times int")
+
+
+def find_word_runs(texts: DataFrame, least: int) -> DataFrame:
+    """`doc_id`, `place` (start times 2^32, plus end) and `run` (hash) of runs that could repeat, by the `samples` of each text."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, starts, ends, digests = [], [], [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                start = 0
-                for end in chunk_ends(text):
-                    chunk = text[start:end].strip().encode("utf-8", "surrogatepass")
-                    ids.append(doc_id)
-                    starts.append(start)
-                    ends.append(end)
-                    digests.append(blake2b(chunk, digest_size=16).digest())
-                    start = end
-            parts = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-            yield pd.DataFrame({"doc_id": ids, "start": starts, "end": ends, "high": parts[:, 0], "low": parts[:, 1]})
-
-    return docs.select("doc_id", "text").filter("text is not null and doc_id is not null").mapInPandas(
-        cut, "doc_id long, start int, end int, high long, low long")
+            for doc_id, text, again in zip(batch["doc_id"], batch["text"], batch["samples"]):
+                starts, ends, runs = SpacedText(text).word_runs(least, np.asarray(again, np.int64).view(np.uint64))
+                yield pd.DataFrame({"doc_id": doc_id, "place": (starts << 32) + ends, "run": runs.view(np.int64)})
+
+    return texts.mapInPandas(find, "doc_id long, place long, run long")
+
+
+def joined_spans(places: pd.Series) -> pd.Series:
+    """Join spans that overlap or touch."""
+    out = []
+    for packed in places:
+        packed = np.sort(packed)
+        starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
+        begins = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
+        last = np.append(begins[1:], len(packed)) - 1
+        out.append([{"start": a, "end": b} for a, b in zip(starts[begins].tolist(), ends[last].tolist())])
+    return pd.Series(out)
+
+
+def whole_copies(texts: DataFrame, least: int) -> DataFrame:
+    """`doc_id`, `size` and `kept_in` of documents whose whole text an earlier one has."""
+    spaced = F.length(F.trim(F.regexp_replace("text", r"[\x00-\x20]+", " "))) + 1
+    digests = stored(texts.filter(spaced >= least).select("doc_id", F.length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")), "text-digests")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return (digests.join(first, "digest").filter("doc_id > first")
+            .groupBy("doc_id").agg(F.max("size").alias("size"), F.array_sort(F.collect_set("first")).alias("kept_in")))
 
 
 def repeated_passages(docs: DataFrame, least: int = 90) -> DataFrame:
     """`doc_id`, `spans` (start and end of each repeat, in order) and `kept_in` (documents with the first copies).
 
-    Only documents that repeat a passage of at least `least` characters, as far as whole chunks cover it, have a row.
-    With the default, passages of over fifty words are found and single repeated lines stay.  Null
+    Every repeated run of words of at least `least` characters is found, counting one blank a word.  With the default,
+    single repeated lines stay.  A copy of a whole document names that document alone.  Text that starts over
+    before `least` characters, like a row of equal words, is one passage and doesn't repeat itself.  Null
     texts and rows without an id repeat nothing; rows that share an id are one document.
     """
-    chunks = stored(chunk_documents(docs), "chunks")
-    digest = ["high", "low"]
-    again = chunks.groupBy(*digest).count().filter("count > 1").select(*digest)
-    again = chunks.join(again, digest).dropDuplicates(["doc_id", "start", *digest])
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce(F.lag("end").over(in_order) != F.col("start"), F.lit(True))
-    again = again.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order))
-    length = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("doc_id", "passage"))
-    again = stored(again.withColumn("length", length).filter(F.col("length") >= least).select("doc_id", "start", "end", *digest), "repeats")
-    first = again.groupBy(*digest).agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    return (again.join(first, digest).filter(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
-                                   F.array_sort(F.collect_set("first.doc_id")).alias("kept_in")))
+    if least < GRAM:
+        raise ValueError(f"least must be {GRAM} or more")
+    texts = docs.select("doc_id", "text").filter("text is not null and doc_id is not null")
+    copies = small_side(whole_copies(texts, least), "whole-copies")
+    others = texts.join(copies.select("doc_id"), "doc_id", "left_anti")
+    samples = stored(find_samples(others, least), "samples")
+    again = samples.groupBy("sample").agg(F.sum("times").alias("times")).filter("times > 1").select("sample")
+    again = samples.join(again, "sample").groupBy("doc_id").agg(F.collect_set("sample").alias("samples"))
+    runs = stored(find_word_runs(others.join(again, "doc_id"), least), "word-runs")
+    joined = F.pandas_udf(joined_spans, "array<struct<start:int,end:int>>")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")).filter("times > 1")
+    parts = (runs.join(first.select("run", "first"), "run").filter(F.struct("doc_id", "place") != F.col("first"))
+             .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.array_sort(F.collect_set("first.doc_id")).alias("kept_in"))
+             .select("doc_id", joined("places").alias("spans"), "kept_in"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
+    return parts.unionByName(copies.select("doc_id", whole.alias("spans"), "kept_in"))
 
 
 def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
