@@ -1,25 +1,54 @@
-"""Remove passages that repeat across documents.
+"""Remove passages that repeat across documents, by content-defined chunks and all short runs of words outside them.
 
-A passage is a run of whole words; how they are spaced doesn't matter.  Every stretch of `least` characters has a
-sample: the run of `GRAM` characters in it whose hash is smallest.  Equal stretches have equal samples, wherever they
-stand, so only text around samples that occur again can repeat.  There, every run of words just long enough is
-compared by its hash.  All but the first copy of such a run, in order of `doc_id` and position, are repeats, and
-those that overlap or touch form a passage.
+A gear hash rolls over the last 32 characters.  A chunk ends at a word whose hash is smaller
+than those of the `REACH` words on either side, so cuts depend on the text nearby alone: an
+insertion changes the chunks around it, and a passage is cut alike wherever it stands.
+
+A repeat is a run of words that occurred before, in order of `doc_id` and position; how words are spaced doesn't matter.
+The shortest runs that are long enough are compared, each counted to the chunk it begins in.  If a chunk and the text that
+its runs reach into occurred before, so did all its runs.  The runs of other chunks are compared one by one, as far as
+their samples occur again: the sample of a stretch is the piece of `SAMPLE` characters with the smallest hash, so
+equal stretches have equal samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm.tables import small_side, stored
+from flowgauge.llm.tables import stored
 
-GRAM = 24
+REACH = 16
+SAMPLE = 24
 BASE = 0x9E3779B97F4A7C15
+GEAR = np.array([zlib.crc32(bytes([b, 171])) for b in range(256)], np.uint32)
+
+
+def gear_hashes(codes: np.ndarray) -> np.ndarray:
+    """Hash of the 32 characters up to each one: every step back shifts a character's gear value by one bit."""
+    rolled = GEAR[codes & 255]
+    for step in (1, 2, 4, 8, 16):
+        rolled = np.concatenate([rolled[:step], rolled[step:] + (rolled[:-step] << np.uint32(step))])
+    return rolled
+
+
+def chunk_ends(text: str) -> list[int]:
+    """Where chunks end, in code points; the last one ends with the text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    blank = np.append(codes <= 32, True)
+    ends = np.flatnonzero(~blank[:-1] & blank[1:])
+    if not len(ends):
+        return [len(codes)] if len(codes) else []
+    values = np.pad(gear_hashes(codes)[ends].astype(np.int64), REACH, constant_values=2**32)
+    around = np.lib.stride_tricks.sliding_window_view(values, 2 * REACH + 1)
+    own = around[:, REACH]
+    cuts = ends[(own < around[:, :REACH].min(axis=1)) & (own <= around[:, REACH + 1:].min(axis=1))] + 1
+    return [*cuts[cuts < len(codes)].tolist(), len(codes)]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -28,24 +57,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def extreme_of_each(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    """`pick` (np.minimum or np.maximum) over every `width` neighbouring values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
-        done += step
-    return values
+def packed(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return (high.astype(np.int64) << 32) + low
 
 
-class SpacedText:
-    """A text as words with one blank after each.
+class WordRuns:
+    """The shortest runs of words with `least` characters, one blank a word included.
 
-    `words` holds where words begin there, and last its length; `ends` where they end in the text itself,
-    the last one with the text.
+    `first` and `last` number the words where a run begins and before which it ends.  There is a run from each word on and
+    one up to each word, so together they cover any longer run to both its ends.
     """
 
-    def __init__(self, text: str) -> None:
+    def __init__(self, text: str, least: int) -> None:
         codes = np.append(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 32).astype(np.uint64)
         blank = codes <= 32
         kept = ~blank
@@ -54,117 +77,135 @@ class SpacedText:
         self.ends[-1:] = len(codes) - 1
         codes = np.where(blank, np.uint64(32), codes)[kept]
         self.words = np.append(0, np.flatnonzero(codes == 32) + 1)
-        self.size = len(codes)
-        powers = np.multiply.accumulate(np.full(self.size, BASE, np.uint64))
-        self.inverse = np.multiply.accumulate(np.full(self.size + 1, pow(BASE, -1, 2**64), np.uint64))
+        powers = np.multiply.accumulate(np.full(len(codes), BASE, np.uint64))
+        self.inverse = np.multiply.accumulate(np.full(len(codes) + 1, pow(BASE, -1, 2**64), np.uint64))
         self.sums = np.append(np.uint64(0), np.cumsum(mixed(codes + np.uint64(1)) * powers))
+        self.least, number = least, np.arange(len(self.words))
+        self.after = np.searchsorted(self.words, self.words + least)
+        before = np.searchsorted(self.words, self.words - least, side="right") - 1
+        onward, back = self.after < len(number), before >= 0
+        runs = np.unique(np.concatenate([packed(number[onward], self.after[onward]), packed(before[back], number[back])]))
+        self.first, self.last = runs >> 32, runs & 0xFFFFFFFF
 
     def hashes(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        """Hashes of the stretches between `starts` and `ends`, equal for equal stretches."""
+        """Hashes of the characters between `starts` and `ends`, equal for equal ones."""
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
-    def samples(self, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sample of every stretch of `least` characters, and each run of characters that is one, once."""
-        if self.size < least:
-            return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        width = least - GRAM + 1
-        grams = self.hashes(slice(0, self.size - GRAM + 1), slice(GRAM, None))
-        smallest = extreme_of_each(np.minimum, grams, width)
-        return smallest, grams[extreme_of_each(np.maximum, np.pad(smallest, width - 1), width) == grams]
-
-    def word_runs(self, least: int, again: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end in the text, and hash, of word runs of `least` characters whose samples are in `again`.
-
-        These are the shortest such runs from each word on and up to each word, so together they cover any longer
-        run to both its ends.  Equal runs that overlap, as in a row of equal words, are joined to one.
-        """
-        number = np.arange(len(self.words))
-        after = np.searchsorted(self.words, self.words + least)
-        before = np.searchsorted(self.words, self.words - least, side="right") - 1
-        onward, back = after < len(number), before >= 0
-        pairs = np.unique(np.concatenate([number[onward] * len(number) + after[onward], before[back] * len(number) + number[back]]))
-        first, last = np.divmod(pairs, len(number))
-        known = np.isin(self.samples(least)[0], again)
-        kept = known[self.words[first]] & known[self.words[last] - least]
-        first, last = first[kept], last[kept]
+    def places(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Start and end in the text, with the blanks before."""
+        return packed(np.append(0, self.ends)[first], self.ends[last - 1])
+
+    def chunks(self, text: str) -> tuple[np.ndarray, ...]:
+        """Chunks in which runs begin: their words, the place their runs cover, and hashes of the chunk and of the text its runs reach into."""
+        cuts = np.unique(np.append(0, np.searchsorted(self.ends, chunk_ends(text), side="right")))
+        bounds = np.searchsorted(self.first, cuts)
+        filled = bounds[1:] > bounds[:-1]
+        start, end, covered = cuts[:-1][filled], cuts[1:][filled], self.last[bounds[1:][filled] - 1]
+        reach = np.minimum(self.after[end], len(self.words) - 1)
+        return (packed(start, end), self.places(start, covered), self.hashes(self.words[start], self.words[end]).view(np.int64),
+                self.hashes(self.words[end], self.words[reach]).view(np.int64))
+
+    def leave_out(self, chunks: np.ndarray) -> None:
+        """Forget the runs that begin in these chunks."""
+        chunks = np.sort(chunks)
+        at = np.searchsorted(chunks >> 32, self.first, side="right") - 1
+        kept = (at < 0) | (self.first >= (chunks & 0xFFFFFFFF)[at]) if len(chunks) else slice(None)
+        self.first, self.last = self.first[kept], self.last[kept]
+
+    def samples(self) -> np.ndarray:
+        """The sample of each run's first `least` characters."""
+        if not len(self.first):
+            return np.zeros(0, np.int64)
+        smallest, width, done = self.hashes(slice(0, -SAMPLE), slice(SAMPLE, None)), self.least - SAMPLE + 1, 1
+        while done < width:
+            step = min(done, width - done)
+            smallest = np.minimum(smallest[:-step], smallest[step:])
+            done += step
+        return smallest[self.words[self.first]].view(np.int64)
+
+    def counted_samples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Different samples, and 2 for those that runs too far apart to share one piece have, else 1."""
+        samples = self.samples()
+        values, begin = np.unique(samples, return_index=True)
+        end = len(samples) - 1 - np.unique(samples[::-1], return_index=True)[1]
+        starts = self.words[self.first]
+        return values, 1 + (starts[end] - starts[begin] > self.least - SAMPLE)
+
+    def candidates(self, again: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and hash of the runs whose sample is in `again`; equal runs that overlap, as in a row of equal words, are joined to one."""
+        kept = np.isin(self.samples(), again)
+        first, last = self.first[kept], self.last[kept]
         values = self.hashes(self.words[first], self.words[last])
         order = np.lexsort((first, values))
         first, last, values = first[order], last[order], values[order]
-        apart = np.append(True, (values[1:] != values[:-1]) | (first[1:] >= last[:-1]))[:len(values)]
-        begins = np.flatnonzero(apart)
-        first, last, values = first[begins], last[np.append(begins[1:], len(apart)) - 1] if len(begins) else last, values[begins]
-        return np.append(0, self.ends)[first], self.ends[last - 1], values
+        begins = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (first[1:] >= last[:-1]))[:len(values)])
+        ends = np.append(begins, len(values))[1:] - 1
+        return self.places(first[begins], last[ends]), values[begins].view(np.int64)
 
 
-def find_samples(texts: DataFrame, least: int) -> DataFrame:
-    """`doc_id`, `sample` and `times` for every different sample of each document."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def for_each_text(texts: DataFrame, find, columns: dict[str, str]) -> DataFrame:
+    """`doc_id` and `columns` (name and type), whose arrays `find` returns for a row of `texts`."""
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(SpacedText(t).samples(least)[1], return_counts=True) for t in batch["text"]]
+            found = [find(row) for row in batch.itertuples(index=False)]
             if found:
-                yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(s) for s, _ in found]),
-                                    "sample": np.concatenate([s for s, _ in found]).view(np.int64),
-                                    "times": np.concatenate([n for _, n in found])})
-
-    return texts.mapInPandas(find, "doc_id long, sample long, times int")
+                yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                                    **{name: np.concatenate(parts) for name, parts in zip(columns, zip(*found))}})
 
+    return texts.mapInPandas(rows, ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in columns.items())]))
 
-def find_word_runs(texts: DataFrame, least: int) -> DataFrame:
-    """`doc_id`, `place` (start times 2^32, plus end) and `run` (hash) of runs that could repeat, by the `samples` of each text."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text, again in zip(batch["doc_id"], batch["text"], batch["samples"]):
-                starts, ends, runs = SpacedText(text).word_runs(least, np.asarray(again, np.int64).view(np.uint64))
-                yield pd.DataFrame({"doc_id": doc_id, "place": (starts << 32) + ends, "run": runs.view(np.int64)})
 
-    return texts.mapInPandas(find, "doc_id long, place long, run long")
+def later_copies(rows: DataFrame, key: list[str], place: str) -> DataFrame:
+    """The rows whose `key` an earlier row has, by `doc_id` and `place`, with the first one's document as `kept_in`."""
+    order = F.struct("doc_id", place)
+    first = rows.groupBy(*key).agg(F.min(order).alias("first"), F.count("*").alias("times")).filter("times > 1").drop("times")
+    return rows.join(first, key).filter(order != F.col("first")).withColumn("kept_in", F.col("first.doc_id")).drop("first")
 
 
-def joined_spans(places: pd.Series) -> pd.Series:
-    """Join spans that overlap or touch."""
+def join_spans(places: pd.Series) -> pd.Series:
+    """Join places that overlap or touch."""
     out = []
-    for packed in places:
-        packed = np.sort(packed)
-        starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
+    for spans in places:
+        spans = np.sort(spans)
+        starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
         begins = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
-        last = np.append(begins[1:], len(packed)) - 1
+        last = np.append(begins[1:], len(spans)) - 1
         out.append([{"start": a, "end": b} for a, b in zip(starts[begins].tolist(), ends[last].tolist())])
     return pd.Series(out)
 
 
-def whole_copies(texts: DataFrame, least: int) -> DataFrame:
-    """`doc_id`, `size` and `kept_in` of documents whose whole text an earlier one has."""
-    spaced = F.length(F.trim(F.regexp_replace("text", r"[\x00-\x20]+", " "))) + 1
-    digests = stored(texts.filter(spaced >= least).select("doc_id", F.length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")), "text-digests")
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    return (digests.join(first, "digest").filter("doc_id > first")
-            .groupBy("doc_id").agg(F.max("size").alias("size"), F.array_sort(F.collect_set("first")).alias("kept_in")))
-
-
 def repeated_passages(docs: DataFrame, least: int = 90) -> DataFrame:
     """`doc_id`, `spans` (start and end of each repeat, in order) and `kept_in` (documents with the first copies).
 
-    Every repeated run of words of at least `least` characters is found, counting one blank a word.  With the default,
-    single repeated lines stay.  A copy of a whole document names that document alone.  Text that starts over
-    before `least` characters, like a row of equal words, is one passage and doesn't repeat itself.  Null
+    Every repeated run of words with at least `least` characters, one blank a word included, is found to both its ends.
+    With the default, passages of over fifty words are found and single repeated lines stay.  Text that starts
+    over within a few words, like a row of equal words, doesn't repeat itself.  Null
     texts and rows without an id repeat nothing; rows that share an id are one document.
     """
-    if least < GRAM:
-        raise ValueError(f"least must be {GRAM} or more")
+    if least < SAMPLE:
+        raise ValueError(f"least must be {SAMPLE} or more")
     texts = docs.select("doc_id", "text").filter("text is not null and doc_id is not null")
-    copies = small_side(whole_copies(texts, least), "whole-copies")
-    others = texts.join(copies.select("doc_id"), "doc_id", "left_anti")
-    samples = stored(find_samples(others, least), "samples")
+    chunks = stored(for_each_text(texts, lambda row: WordRuns(row.text, least).chunks(row.text),
+                                  {"words": "long", "place": "long", "chunk": "long", "reach": "long"}), "chunks")
+    copied = stored(later_copies(chunks, ["chunk", "reach"], "words").select("doc_id", "words", "place", "kept_in"), "copied-chunks")
+    done = copied.groupBy("doc_id").agg(F.collect_set("words").alias("done"))
+
+    def other_runs(row) -> WordRuns:
+        runs = WordRuns(row.text, least)
+        if row.done is not None:
+            runs.leave_out(row.done)
+        return runs
+
+    samples = stored(for_each_text(texts.join(done, "doc_id", "left"), lambda row: other_runs(row).counted_samples(),
+                                   {"sample": "long", "times": "int"}), "samples")
     again = samples.groupBy("sample").agg(F.sum("times").alias("times")).filter("times > 1").select("sample")
-    again = samples.join(again, "sample").groupBy("doc_id").agg(F.collect_set("sample").alias("samples"))
-    runs = stored(find_word_runs(others.join(again, "doc_id"), least), "word-runs")
-    joined = F.pandas_udf(joined_spans, "array<struct<start:int,end:int>>")
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")).filter("times > 1")
-    parts = (runs.join(first.select("run", "first"), "run").filter(F.struct("doc_id", "place") != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.array_sort(F.collect_set("first.doc_id")).alias("kept_in"))
-             .select("doc_id", joined("places").alias("spans"), "kept_in"))
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    return parts.unionByName(copies.select("doc_id", whole.alias("spans"), "kept_in"))
+    again = samples.join(again, "sample").groupBy("doc_id").agg(F.collect_set("sample").alias("again")).join(done, "doc_id", "left")
+    runs = stored(for_each_text(texts.join(again, "doc_id"), lambda row: other_runs(row).candidates(row.again),
+                                {"place": "long", "run": "long"}), "word-runs")
+    repeats = copied.select("doc_id", "place", "kept_in").unionByName(later_copies(runs, ["run"], "place").drop("run"))
+    joined = F.pandas_udf(join_spans, "array<struct<start:int,end:int>>")
+    return (repeats.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.array_sort(F.collect_set("kept_in")).alias("kept_in"))
+            .select("doc_id", joined("places").alias("spans"), "kept_in"))
 
 
 def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -200,10 +200,10 @@ def test_repeated_passages_are_cut_after_the_first_copy(spark):
     assert rows[2].text.startswith(prose(3, 17)) and rows[2].text.endswith(prose(4, 20))
 
 
-def test_samples_after_an_insertion_stay():
+def test_chunks_after_an_insertion_stay():
     text = prose(8, 400)
-    before, after = (set(passages.SpacedText(t).samples(90)[1].tolist()) for t in (text, "new words here " + text))
-    assert len(before - after) <= 2 and not len(passages.SpacedText("").samples(90)[1])
+    before, after = ({t[a:b].strip() for a, b in zip([0, *passages.chunk_ends(t)], passages.chunk_ends(t))} for t in (text, "new words here " + text))
+    assert len(before - after) <= 2 and passages.chunk_ends("") == []
 
 
 def test_every_passage_is_found_and_cut_whole(spark):
@@ -220,10 +220,10 @@ def test_every_passage_is_found_and_cut_whole(spark):
 
 def test_repeats_inside_a_document_and_whole_copies(spark):
     passage, row = prose(50, 60), "w " * 500
-    texts = [(1, f"{passage} {prose(1, 9)} {passage}"), (2, row), (3, row), (4, prose(2, 60)), (5, prose(2, 60)), (5, prose(2, 60)), (6, "short"), (7, "short")]
+    texts = [(1, f"{passage} {prose(1, 20)} {passage}"), (2, row), (3, row), (4, prose(2, 60)), (5, prose(2, 60)), (5, prose(2, 60)), (6, "short"), (7, "short")]
     docs = documents(spark, texts)
     rows = [(r.doc_id, r.text, r.kept_in) for r in passages.remove_passages(docs, passages.repeated_passages(docs)).collect()]
-    assert sorted(rows) == [(1, f"{passage} {prose(1, 9)}", [1]), (3, "", [2]), (5, "", [4]), (5, "", [4])]
+    assert sorted(rows) == [(1, f"{passage} {prose(1, 20)}", [1]), (3, "", [2]), (5, "", [4]), (5, "", [4])]
 
 
 # --- secrets ---------------------------------------------------------------------------------------------------------
