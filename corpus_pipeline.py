@@ -16,8 +16,14 @@ from flowgauge.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they have no text or no letters."""
-    found = languages.predict_languages(docs, languages.learn_languages(docs))
+    """Drop documents whose language can't be told, as they have no text or no letters.
+
+    Without any labelled document there are no languages to tell apart, and all texts with a letter stay.
+    """
+    model = languages.learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = languages.predict_languages(docs, model)
     unknown = found.filter(F.col("lang_pred") == languages.UNKNOWN).select("doc_id").distinct()
     return docs.join(small_side(unknown, "unknown-language"), "doc_id", "left_anti").select(docs.columns)
 

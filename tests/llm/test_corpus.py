@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from flowgauge.llm import (chat, components, encoding, languages, leaks, mixing, passages, pieces, records, secrets,
                            similar_sets, winnowing)
 
@@ -291,3 +292,10 @@ def test_mix_reaches_its_targets(spark, monkeypatch):
     mixed = Counter(r.doc_id for r in mixing.mixed_documents(docs, plan).collect())
     assert mixed == Counter({r.doc_id: r.copies for r in rows if r.copies})
     assert mixing.mix_sources(sizes.limit(0), mixing.cycling_weights(docs, [1.0])).count() == 0
+
+
+# --- pipeline --------------------------------------------------------------------------------------------------------
+
+def test_texts_without_any_language_label_stay(spark):
+    texts = [(1, prose(1, 20)), (2, None), (3, "12 ;"), (4, "é"), (5, "")]
+    assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, documents(spark, texts), "").collect()} == {1, 4}
