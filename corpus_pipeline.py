@@ -29,9 +29,16 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each class of near duplicates."""
-    copies = similar_sets.near_duplicates(docs).filter(F.col("class_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(small_side(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, the one with the smallest id, of each class of near duplicates.
+
+    Rows are told apart by a key of their own, as several can share an id or have none.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    classes = similar_sets.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    rows = stored(keyed.select("_row", "doc_id").join(classes.select("_row", "class_id"), "_row"), "row-classes")
+    kept = rows.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    copies = rows.select("_row").join(kept.select("_row"), "_row", "left_anti")
+    return keyed.join(small_side(copies, "copies"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

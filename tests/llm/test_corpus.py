@@ -299,3 +299,11 @@ def test_mix_reaches_its_targets(spark, monkeypatch):
 def test_texts_without_any_language_label_stay(spark):
     texts = [(1, prose(1, 20)), (2, None), (3, "12 ;"), (4, "é"), (5, "")]
     assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, documents(spark, texts), "").collect()} == {1, 4}
+
+
+def test_one_row_of_each_class_stays(spark):
+    texts = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60)), (3, prose(3, 60)), (4, prose(3, 60)),
+             (5, prose(2, 60)), (None, prose(4, 60)), (6, prose(4, 60)), (7, None), (7, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, texts), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(1, prose(1, 60)), (3, prose(2, 60)), (3, prose(3, 60)), (6, prose(4, 60)), (7, None), (7, None)])
