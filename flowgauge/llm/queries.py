@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.llm import languages, leaks, mixing, passages, pieces, records, secrets, similar_sets
+from flowgauge.llm import languages, leaks, mixing, passages, pieces, records, secrets, similar_sets, urls
 from flowgauge.llm.tables import new_folder, read_documents, small_side
 from flowgauge.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 END_ID = 2
+SITE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = docs.select("doc_id", "source", mixing.count_words(docs["text"]).alias("size"))
     plan = mixing.mix_sources(sizes, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "finish")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to take, judged by their addresses."""
+    return urls.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
