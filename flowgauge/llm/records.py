@@ -18,7 +18,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ HEAD = struct.Struct("<QI")
 TAIL = struct.Struct("<I")
 DOCUMENT = struct.Struct("<qB")
 SHARD_BYTES = 32 * 1024 * 1024
+BYTES_AT_ONCE = 512 * 1024
 
 
 def masked_checksum(data: bytes) -> int:
@@ -40,13 +42,13 @@ def frame(data: bytes) -> bytes:
     return length + TAIL.pack(masked_checksum(length)) + data + TAIL.pack(masked_checksum(data)) + b"\n"
 
 
-def unframe(content: bytes, at: int = 0) -> tuple[bytes, int]:
+def unframe(content: bytes | memoryview, at: int = 0) -> tuple[bytes, int]:
     """The data of the record that begins at `at`, and where the next one begins."""
     length, check = HEAD.unpack_from(content, at)
     if masked_checksum(content[at:at + 8]) != check:
         raise ValueError(f"damaged record length at byte {at}")
     start = at + HEAD.size
-    data = content[start:start + length]
+    data = bytes(content[start:start + length])
     if len(data) != length or TAIL.unpack_from(content, start + length)[0] != masked_checksum(data):
         raise ValueError(f"damaged record at byte {at}")
     return data, start + length + TAIL.size + 1
@@ -61,6 +63,17 @@ def read_ids(data: bytes) -> tuple[int, np.ndarray]:
     return doc_id, np.frombuffer(data, f"<u{width}", offset=DOCUMENT.size).astype("<u4")
 
 
+def in_pieces(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about as many bytes of text each, so that long texts don't add up in memory."""
+    size = np.cumsum(pc.binary_length(batch[text]).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        end = int(np.searchsorted(size, (size[start - 1] if start else 0) + BYTES_AT_ONCE, "right"))
+        end = max(end, start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_bytes: int = SHARD_BYTES) -> None:
     """Encode every text, append `end_id`, and write shards and index below `folder`.
 
@@ -75,15 +88,17 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, sha
     sent = spark.sparkContext.broadcast(tokenizer)
     width = 2 if max(vocabulary_size(tokenizer) - 1, end_id) < 2**16 else 4
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(sent.value, width)
         end = end_id.to_bytes(width, "little")
         for batch in batches:
-            ids = encoder.encode(list(batch["text"]))
-            yield pd.DataFrame({"record": [frame(document_data(i, width, own + end))[:-1] for i, own in zip(batch["doc_id"], ids)]})
+            for part in in_pieces(batch, "text"):
+                framed = (frame(document_data(i, width, own + end))[:-1]
+                          for i, own in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())))
+                yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
     records = (docs.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id").sortWithinPartitions("doc_id")
-               .mapInPandas(encode, "record binary"))
+               .mapInArrow(encode, "record binary"))
     # The text sink writes a string's bytes as they are, and a newline after each.
     records.select(F.col("record").cast("string").alias("value")).write.text(f"{folder}/shards")
     placed = read_records(spark, folder).select("shard", "offset", "length", "doc_id",
@@ -112,22 +127,28 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/shards")
              .select("path", "content"))
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                at, before, rows = 0, 0, []
-                while at < len(content):
-                    data, after = unframe(content, at)
-                    doc_id, ids = read_ids(data)
-                    rows.append((path, at, after - at, doc_id, before, ids.tobytes()))
-                    at, before = after, before + len(ids)
-                    if len(rows) == 1000:
-                        yield pd.DataFrame(rows, columns=names)
-                        rows = []
-                yield pd.DataFrame(rows, columns=names)
+                yield from _parsed(path.as_py(), memoryview(content.as_buffer()))
+
+    return files.mapInArrow(parse, "shard string, offset long, length long, doc_id long, before long, ids binary")
+
 
+def _parsed(shard: str, content: memoryview) -> Iterator[pa.RecordBatch]:
+    """The records of one shard, in batches of bounded size."""
+    types = [pa.string(), *[pa.int64()] * 4, pa.binary()]
     names = ["shard", "offset", "length", "doc_id", "before", "ids"]
-    return files.mapInPandas(parse, "shard string, offset long, length long, doc_id long, before long, ids binary")
+    at, before, rows, size = 0, 0, [], 0
+    while at < len(content) or rows:
+        if at < len(content):
+            data, after = unframe(content, at)
+            doc_id, ids = read_ids(data)
+            rows.append((shard, at, after - at, doc_id, before, ids.tobytes()))
+            at, before, size = after, before + len(ids), size + after - at
+        if size >= BYTES_AT_ONCE or at >= len(content):
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+            rows, size = [], 0
 
 
 @lru_cache(maxsize=8)
@@ -140,12 +161,10 @@ def _opened(path: str):
 
 def read_at(places: DataFrame) -> DataFrame:
     """Only the records that rows of the index name, in the order of those rows: `doc_id` and `ids`."""
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for shard, offset, length in zip(batch["shard"], batch["offset"], batch["length"]):
-                doc_id, ids = read_ids(unframe(_opened(shard).read_at(length, offset))[0])
-                found.append((doc_id, ids.tobytes()))
-            yield pd.DataFrame(found, columns=["doc_id", "ids"])
+            for row in batch.to_pylist():
+                doc_id, ids = read_ids(unframe(_opened(row["shard"]).read_at(row["length"], row["offset"]))[0])
+                yield pa.RecordBatch.from_pydict({"doc_id": [doc_id], "ids": [ids.tobytes()]})
 
-    return places.select("shard", "offset", "length").mapInPandas(fetch, "doc_id long, ids binary")
+    return places.select("shard", "offset", "length").mapInArrow(fetch, "doc_id long, ids binary")

@@ -3,14 +3,16 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from flowgauge.llm import (chat, components, encoding, languages, leaks, mixing, passages, pieces, records, secrets,
+from flowgauge.llm import (chat, components, encoding, languages, leaks, mixing, passages, pieces, queries, records, secrets,
                            similar_sets, winnowing)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, class_id string, row string, size string"
@@ -113,6 +115,19 @@ def test_records_round_trip_and_random_access(spark, tmp_path, tokenizer):
     assert sorted((r.doc_id, bytes(r.ids)) for r in records.read_at(index).collect()) == sorted((r.doc_id, bytes(r.ids)) for r in rows)
 
 
+def test_places_in_the_token_stream(spark, monkeypatch):
+    monkeypatch.setattr(records, "BYTES_AT_ONCE", 3_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = [*ODD, (7, prose(1, 900)), (-3, "same"), (-2, "same")]
+    found = {r.doc_id: r for r in queries.token_digests(documents(spark, docs)).collect()}
+    start = 0
+    for doc_id, text in sorted(((-2**63 if i is None else i), t) for i, t in docs):
+        ids = [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 2]
+        row = found[doc_id]
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+
+
 def test_damaged_records_are_refused():
     content = records.frame(records.document_data(5, 2, b"\x01\x00"))
     assert records.unframe(content)[1] == len(content)
