@@ -127,6 +127,10 @@ MISSING_TOKENS: list[str] = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
+# Numbers and infinities as exporters write them.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INFINITY = r"^[+-]?(?i:inf|infinity)$"
+
 TCP = 6
 ATTACK_TOKEN = "ddos"
 BENIGN_TOKEN = "benign"
@@ -196,6 +200,18 @@ def round_half_even(c: Column, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def whole_number_sql(text: str) -> str:
+    """SQL text: the whole number that a text stands for, to its last digit; NULL for any other text."""
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"coalesce(try_cast({text} AS BIGINT), CASE WHEN {value} = rint({value}) THEN try_cast({value} AS BIGINT) END)"
+
+
+def number_sql(text: str) -> str:
+    """SQL text: the number or infinity that a text without spaces around it stands for; NULL for any other text."""
+    infinite = f"CASE WHEN {text} LIKE '-%' THEN -double('inf') ELSE double('inf') END"
+    return f"CASE WHEN {text} RLIKE '{INFINITY}' THEN {infinite} ELSE nanvl(try_cast({text} AS DOUBLE), NULL) END"
+
+
 def attack_tag(label: Column | str = "label") -> Column:
     """Label, lower-cased, contains the attack token; NULL labels are false."""
     label = F.col(label) if isinstance(label, str) else label

@@ -3,8 +3,10 @@
 import csv
 import glob
 
+from pyspark.sql import functions as F
+
 from flowgauge.operators import profile
-from flowgauge.sources.csv_files import read_flow_csv
+from flowgauge.sources.csv_files import load_catalog, read_flow_csv
 from flowgauge.sources.sinks import write_scorecard
 
 
@@ -18,6 +20,33 @@ def test_csv_folder_with_awkward_files(spark, tmp_path):
     assert rows == {("a-b", 80, "DDoS"), ("c-d", 443, "Benign"), ("e-f", 53, "Benign")}
 
 
+def test_quoted_headers_and_line_breaks(spark, tmp_path):
+    # Made-up exports: quoted names, a line break, a comma and doubled quotes inside quotes, numbers in odd forms.
+    (tmp_path / "quoted.csv").write_text('"Flow ID","Src Port","Label"\n"a\nb",80,"DDoS, ""new"""\n"Flow ID","Src Port","Label"\nc,1e3,Benign\n')
+    (tmp_path / "plain.csv").write_text("Flow ID,Src Port,Label\nd,9007199254740993,Benign\ne,1.5,Benign\n")
+    rows = {(r.flow_id, r.src_port, r.label) for r in read_flow_csv(spark, str(tmp_path)).collect()}
+    assert rows == {("a\nb", 80, 'DDoS, "new"'), ("c", 1000, "Benign"), ("d", 9007199254740993, "Benign"), ("e", None, "Benign")}
+
+
+def test_catalog_goes_on_past_files_that_fail(spark, tmp_path):
+    # Made-up captures: two good files, one absent, one that isn't a flow file, one damaged, one without a path.
+    (tmp_path / "a [1].csv").write_text('Flow ID,Label\n"x\ny",DDoS\nz,"ddos-, udp"\n,Benign\n')
+    (tmp_path / "b.csv").write_text("Label,Flow ID,Protocol\n")
+    (tmp_path / "c.csv").write_text("some notes\n")
+    (tmp_path / "d.csv.gz").write_bytes(b"no archive")
+    files = ["a [1].csv", "b.csv", "absent.csv", "c.csv", "d.csv.gz", None]
+    captures = spark.createDataFrame([(i, "n", f) for i, f in enumerate(files)], "capture_id long, dataset_name string, source_path string")
+    report, flows = load_catalog(captures, F.concat(F.lit(f"{tmp_path}/"), "source_path"))
+    found = {r.capture_id: r for r in report.collect()}
+    assert tuple(found[0])[3:] == (True, 3, 2, 2, None) and tuple(found[1])[3:] == (True, 0, 3, 0, None)
+    for i in range(2, 6):
+        assert tuple(found[i])[3:7] == (False, None, None, None) and found[i].error
+    assert {(r.capture_id, r.flow_id, r.label) for r in flows.collect()} == {(0, "x\ny", "DDoS"), (0, "z", "ddos-, udp"), (0, None, "Benign")}
+    assert len(flows.columns) == 85
+    report, flows = load_catalog(captures.limit(0), F.col("source_path"))
+    assert report.count() == flows.count() == 0
+
+
 def test_scorecard_marks_values_that_could_not_be_computed(spark, tmp_path):
     cards = spark.createDataFrame([(1, "In-Lab IoT", None, None), (2, "In-Lab IoUT", None, None)],
                                   "capture_id long, dataset_type string, missing_pct double, flow_duration_cv double")
