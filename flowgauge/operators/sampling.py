@@ -31,14 +31,14 @@ QUOTA_BLOCK = 65_536
 def benchmark_input(flows: DataFrame, features: list[str] = BENCHMARK_FEATURES) -> DataFrame:
     """capture_id, flow_id, the features as double and label_class (label
     contains the attack token, any case), for rows whose features and label
-    are all present and not NaN; infinities are kept.  Row identity columns
+    are all present, numbers (texts are read) and not NaN; infinities are kept.  Row identity columns
     pass through when present."""
     require_columns(flows, [*features, "label"], "flow table")
     keep = F.col("label").isNotNull()
     for f in features:
-        keep = keep & F.col(f).isNotNull() & ~F.isnan(F.col(f).cast("double"))
+        keep = keep & F.coalesce(~F.isnan(F.col(f).try_cast("double")), F.lit(False))
     extra = [c for c in ROW_ID if c in flows.columns]
-    return flows.where(keep).select(KEY, "flow_id", *[F.col(f).cast("double").alias(f) for f in features],
+    return flows.where(keep).select(KEY, "flow_id", *[F.col(f).try_cast("double").alias(f) for f in features],
                                     attack_tag("label").cast("int").alias("label_class"), *extra)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from flowgauge.operators import baseline, evaluate, models, perturb, sampling
 from flowgauge.operators.sampling import BENCHMARK_FEATURES, CONSISTENCY_FEATURES, SEED
-from flowgauge.session import cut_lineage
-from flowgauge.sources.tables import read_captures, read_flows, read_noise_profiles
+from flowgauge.session import cut_lineage, new_folder
+from flowgauge.sources.capture_files import read_benchmark_files
+from flowgauge.sources.tables import read_capture_lines, read_captures, read_flows, read_noise_profiles
 
 KEY = "capture_id"
 BENCH_COLUMNS = [KEY, "flow_id", *BENCHMARK_FEATURES, "label_class"]
@@ -35,6 +36,13 @@ def benchmark_input(spark: SparkSession, folder: str) -> DataFrame:
     return _bench(spark, folder).select(*BENCH_COLUMNS)
 
 
+def load_benchmark_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The benchmark's rows from delivered files.  Refused files are listed with the columns they lack in a table below `out_dir`."""
+    loaded = read_benchmark_files(read_capture_lines(spark, folder), BENCHMARK_FEATURES)
+    loaded.refused.write.parquet(f"{out_dir.rstrip('/')}/refused_files" if out_dir else new_folder(spark, "refused-files"))
+    return loaded.rows
+
+
 def group_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Benchmark rows with a train / validation / test split by flow id."""
     return _split(spark, folder, seed).select(*BENCH_COLUMNS, "split")

@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from flowgauge.functions.columns import EXPORTER_COLUMNS
 from flowgauge.sources import capture_files
 
@@ -153,3 +155,33 @@ def test_replayed_batch_is_not_counted_twice(spark, data_dir, tmp_path):
     key = ["file_id", "line_no", "reason"]
     got = sorted(map(tuple, current_quarantine(spark, out).select(*key).collect()))
     assert got == sorted(map(tuple, expected.select(*key).collect()))
+
+
+def test_benchmark_files_are_judged_by_the_columns_needed(spark):
+    from flowgauge.sources.capture_files import read_benchmark_files
+    head = "\ufeffFlow ID, label ,Flow Duration,Flow IAT Mean,Tot Fwd Pkts,Protocol"
+    # Made-up files: 1 has odd lines, 2 lacks two columns, 3 has no header, 4 was delivered twice.
+    texts = {(1, 1): head, (1, 2): "a,DDoS, 1e3 ,inf,3,not a number", (1, 3): "b,Benign,1,2,3,6,7", (1, 4): "NA,\"ddos, tcp\",-5,.5,2",
+             (1, 5): "c,NaN,1,2,3,6", (1, 6): "d,Benign,1,two,3,6", (1, 7): head[1:], (1, 8): "  ", (1, 9): "e,Benign,1,2,nan,6", (1, 10): "f,Benign,1,2",
+             (2, 1): "Flow ID,Flow Duration,Tot Fwd Pkts", (2, 2): "a,1,2", (3, 2): "a,DDoS,1,2,3,6", (4, 1): "Label,Flow Duration,Flow IAT Mean,Tot Fwd Pkts",
+             (4, 2): "normal,1,2,3"}
+    early, late = datetime.datetime(2026, 3, 1), datetime.datetime(2026, 3, 2)
+    rows = [(n, file, 9, f"f{file}", no, text, early) for n, ((file, no), text) in enumerate(texts.items())]
+    rows += [(100, 4, 9, "f4", 1, "Label", late), (101, 4, 9, "f4", 2, "DDoS,1,2,3", late)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_id bigint, capture_id bigint, file_path string, line_no bigint, "
+                                        "line string, received_at timestamp_ntz")
+    found, refused = read_benchmark_files(lines, ["flow_duration", "flow_iat_mean", "tot_fwd_pkts"])
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 9, "a", 1000.0, float("inf"), 3.0, 1), (1, 4, 9, None, -5.0, 0.5, 2.0, 1),
+                                                   (4, 2, 9, None, 1.0, 2.0, 3.0, 0)}
+    assert {r.file_id: r.lacking for r in refused.collect()} == {
+        2: ["Flow IAT Mean", "Label"], 3: ["Flow Duration", "Flow IAT Mean", "Tot Fwd Pkts", "Label"]}
+
+
+def test_benchmark_input_drops_texts_that_are_no_numbers(spark):
+    from flowgauge.operators.sampling import benchmark_input
+    flows = spark.createDataFrame([(1, "a", "12", 1.0, 2, "DDoS"), (1, "b", "twelve", 1.0, 2, "DDoS"), (1, "c", "NaN", 1.0, 2, "DDoS"),
+                                   (1, "d", "1", float("inf"), 2, "x")],
+                                  "capture_id long, flow_id string, flow_duration string, flow_iat_mean double, tot_fwd_pkts long, label string")
+    assert {(r.flow_id, r.flow_duration, r.label_class) for r in benchmark_input(flows).collect()} == {("a", 12.0, 1), ("d", 1.0, 0)}
+    with pytest.raises(ValueError, match="flow_iat_mean, label"):
+        benchmark_input(flows.drop("label", "flow_iat_mean"))
