@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions.columns import attack_tag, strict_attack_tag
+from flowgauge.functions.columns import attack_tag, is_finite, strict_attack_tag
 from flowgauge.functions.joins import attach_small
 from flowgauge.functions.randomness import uniform
 from flowgauge.functions.ranking import hash_order, hashed_rank
@@ -36,7 +36,7 @@ def benchmark_input(flows: DataFrame, features: list[str] = BENCHMARK_FEATURES)
     require_columns(flows, [*features, "label"], "flow table")
     keep = F.col("label").isNotNull()
     for f in features:
-        keep = keep & F.coalesce(~F.isnan(F.col(f).try_cast("double")), F.lit(False))
+        keep = keep & F.col(f).try_cast("double").isNotNull() & ~F.isnan(F.col(f).try_cast("double"))
     extra = [c for c in ROW_ID if c in flows.columns]
     return flows.where(keep).select(KEY, "flow_id", *[F.col(f).try_cast("double").alias(f) for f in features],
                                     attack_tag("label").cast("int").alias("label_class"), *extra)
@@ -153,13 +153,14 @@ def split_summary(split_df: DataFrame, groups: list[str] = [KEY]) -> DataFrame:
 
 def standardize(df: DataFrame, features: list[str] = BENCHMARK_FEATURES, groups: list[str] = [KEY],
                 fit_on: F.Column | None = None, prefix: str = "z_") -> DataFrame:
-    """Add z-scores using the mean and population deviation of the rows
+    """Add z-scores using the mean and population deviation of the finite values in the rows
     selected by `fit_on` (the 'train' split by default); a zero deviation
-    counts as one."""
+    counts as one.  Infinities stay infinite."""
     fit_on = fit_on if fit_on is not None else (F.col("split") == "train")
     aggs = []
     for i, f in enumerate(features):
-        aggs += [F.avg(F.when(fit_on, F.col(f))).alias(f"_m{i}"), F.stddev_pop(F.when(fit_on, F.col(f))).alias(f"_s{i}")]
+        known = F.when(fit_on & is_finite(f), F.col(f))
+        aggs += [F.avg(known).alias(f"_m{i}"), F.stddev_pop(known).alias(f"_s{i}")]
     stats = df.groupBy(*groups).agg(*aggs)
     out = attach_small(df, stats, on=groups, how="left")
     for i, f in enumerate(features):

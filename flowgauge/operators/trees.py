@@ -1,81 +1,119 @@
-"""Growing decision trees and support vector machines on summarised training rows.
+"""Growing decision trees on the points of one task, and fitting support vector machines on summarised rows.
 
-A summary lists the cells of a grid of quantile bins that hold training rows: the bins of each
-feature, the class and the number of rows.  Its size depends on the grid,
-not on the number of rows behind it.
+Points are distinct training rows with their class and a weight.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-ITEMS_AT_ONCE = 2_000_000
-NODES_AT_ONCE = 4096
-
-
-def _best_cuts(node: np.ndarray, nodes: int, bins: np.ndarray, attack: np.ndarray, weight: np.ndarray, n_bins: int,
-               tried: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node: the feature to cut, the last bin on the left (-1: a leaf) and the attack share.
-
-    The cut has the least Gini impurity among `tried` randomly chosen features that can be cut at all."""
-    features = bins.shape[1]
-    impurity, cut = np.full((features, nodes), np.inf), np.zeros((features, nodes), np.int64)
-    for f in range(features):
-        place = node * n_bins + bins[:, f]
-        held = np.bincount(place, weight, nodes * n_bins).reshape(nodes, n_bins).cumsum(axis=1)
-        ones = np.bincount(place, weight * attack, nodes * n_bins).reshape(nodes, n_bins).cumsum(axis=1)
-        total, total_ones = held[:, -1:], ones[:, -1:]
-        left, left_ones = held[:, :-1], ones[:, :-1]
-        right, right_ones = total - left, total_ones - left_ones
-        with np.errstate(divide="ignore", invalid="ignore"):
-            mixed = left_ones * (left - left_ones) / left + right_ones * (right - right_ones) / right
-        mixed = np.where((left > 0) & (right > 0), mixed, np.inf)
-        cut[f] = mixed.argmin(axis=1)
-        impurity[f] = mixed[np.arange(nodes), cut[f]]
-    order = np.where(np.isfinite(impurity), rng.random(impurity.shape), 2.0)
-    chosen = order <= np.sort(order, axis=0)[tried - 1]
-    feature = np.where(chosen, impurity, np.inf).argmin(axis=0)
-    share = total_ones[:, 0] / total[:, 0]
-    splits = (share > 0) & (share < 1) & np.isfinite(impurity.min(axis=0))
-    return feature, np.where(splits, cut[feature, np.arange(nodes)], -1), share
-
-
-def forest_votes(bins: np.ndarray, attack: np.ndarray, rows: np.ndarray, asked: np.ndarray, trees: int, tried: int,
-                 resample: bool, n_bins: int, seed: int) -> np.ndarray:
-    """Sum over `trees` trees of the attack share in the leaf that each of the `asked` cells falls into.
-
-    Trees grow until their leaves hold one class or one cell.  With `resample`, each is grown on as many rows drawn with
-    replacement.  All nodes of a level are cut together, for several trees at a time."""
-    rng = np.random.default_rng(seed)
-    votes = np.zeros(len(asked))
-    step = max(1, ITEMS_AT_ONCE // (len(bins) + len(asked)))
-    for first in range(0, trees, step):
-        count = min(step, trees - first)
-        weight = rng.multinomial(rows.sum(), rows / rows.sum(), count) if resample else np.tile(rows, (count, 1))
-        tree, cell = np.nonzero(weight)
-        weight = weight[tree, cell].astype(float)
-        node, nodes = tree, count
-        asked_node, query = np.repeat(np.arange(count), len(asked)), np.tile(np.arange(len(asked)), count)
-        while nodes:
-            order, asked_order = np.argsort(node, kind="stable"), np.argsort(asked_node, kind="stable")
-            node, cell, weight = node[order], cell[order], weight[order]
-            asked_node, query = asked_node[asked_order], query[asked_order]
-            feature, cut, share = (np.concatenate(a) for a in zip(*(
-                _best_cuts(node[a:b] - low, min(NODES_AT_ONCE, nodes - low), bins[cell[a:b]], attack[cell[a:b]], weight[a:b],
-                           n_bins, tried, rng)
-                for low in range(0, nodes, NODES_AT_ONCE)
-                for a, b in [np.searchsorted(node, (low, low + NODES_AT_ONCE))])))
-            leaf = cut < 0
-            done = leaf[asked_node]
-            votes += np.bincount(query[done], share[asked_node[done]], len(asked))
-            number = np.cumsum(~leaf) - 1
-            grown = ~leaf[node]
-            node, cell, weight = node[grown], cell[grown], weight[grown]
-            asked_node, query = asked_node[~done], query[~done]
-            node = 2 * number[node] + (bins[cell, feature[node]] > cut[node])
-            asked_node = 2 * number[asked_node] + (asked[query, feature[asked_node]] > cut[asked_node])
-            nodes = 2 * int((~leaf).sum())
-    return votes
+
+class Trees(NamedTuple):
+    """Several trees in one list of nodes, of which the first `count` are the roots.
+
+    `feature` is the one that a node compares with its `cut` (-1: a leaf), `child` the place of the node for values up to the cut,
+    followed by the one for greater values.  `share` is the attack share in a node and `gain` what its cut takes off the impurity."""
+
+    count: int
+    feature: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+    share: np.ndarray
+    gain: np.ndarray
+
+
+def _best_cuts(node: np.ndarray, value: np.ndarray, weight: np.ndarray, ones: np.ndarray, held: np.ndarray, held_ones: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node the least impurity that one cut leaves (infinite: it can't be cut) and the values on both sides of it."""
+    nodes, span = len(held), int(value.max(initial=0)) + 1
+    order = np.argsort(node * span + value)
+    node, value = node[order], value[order]
+    first = np.searchsorted(node, np.arange(nodes))
+    sums = np.cumsum(np.stack([weight[order], ones[order]]), axis=1)
+    places = np.flatnonzero((node[1:] == node[:-1]) & (value[1:] != value[:-1]))
+    own = node[places]
+    before = np.where(first[own] > 0, sums[:, first[own] - 1], 0)
+    left, left_ones = sums[:, places] - before
+    right, right_ones = held[own] - left, held_ones[own] - left_ones
+    mixed = left_ones * (left - left_ones) / left + right_ones * (right - right_ones) / right
+    # The least of each node comes first in this order, the lowest cut among equals.
+    best = np.lexsort((mixed, own))
+    cut, at = np.unique(own[best], return_index=True)
+    impurity, low, high = np.full(nodes, np.inf), np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
+    chosen = best[at]
+    impurity[cut], low[cut], high[cut] = mixed[chosen], value[places[chosen]], value[places[chosen] + 1]
+    return impurity, low, high
+
+
+def grow_trees(points: np.ndarray, attack: np.ndarray, weights: np.ndarray, tried: int, rng: np.random.Generator) -> Trees:
+    """One tree for each row of `weights` (trees x points), grown until its leaves hold one class or one point.
+
+    Each node takes the cut with the least Gini impurity among `tried` random features that differ within it.  All nodes of a
+    level are cut together."""
+    known = [np.unique(column, return_inverse=True) for column in points.T]
+    ranks = np.stack([place for _, place in known])
+    node, point = np.nonzero(weights)
+    weight = weights[node, point].astype(float)
+    nodes, placed, levels = len(weights), 0, []
+    while nodes:
+        ones = weight * attack[point]
+        held, held_ones = np.bincount(node, weight, nodes), np.bincount(node, ones, nodes)
+        feature, gain, cut = np.full(nodes, -1), np.zeros(nodes), np.zeros(nodes)
+        last_left = np.zeros(nodes, np.int64)
+        open_node = (held_ones > 0) & (held_ones < held)
+        keep = open_node[node]
+        node, point, weight, ones = node[keep], point[keep], weight[keep], ones[keep]
+        if len(node):
+            # Which features differ within each node, in random order
+            order = np.argsort(node, kind="stable")
+            first = np.searchsorted(node[order], np.flatnonzero(open_node))
+            sorted_ranks = ranks[:, point[order]]
+            differs = np.maximum.reduceat(sorted_ranks, first, axis=1) > np.minimum.reduceat(sorted_ranks, first, axis=1)
+            turn = np.full((len(ranks), nodes), 2.0)
+            turn[:, open_node] = np.where(differs, rng.random(differs.shape), 2.0)
+            choice = np.argsort(turn, axis=0)
+            least = np.full(nodes, np.inf)
+            for one in range(tried):
+                usable = np.take_along_axis(turn, choice[one:one + 1], 0)[0] < 2
+                among = usable[node]
+                if not among.any():
+                    break
+                impurity, low, high = _best_cuts(node[among], ranks[choice[one][node[among]], point[among]], weight[among], ones[among], held, held_ones)
+                better = impurity < least
+                least[better], feature[better], last_left[better] = impurity[better], choice[one][better], low[better]
+                for f, (values, _) in enumerate(known):
+                    own = better & (choice[one] == f)
+                    below, above = values[low[own]], values[high[own]]
+                    with np.errstate(invalid="ignore", over="ignore"):
+                        middle = below / 2 + above / 2
+                    cut[own] = np.where((below <= middle) & (middle < above), middle, below)
+            split = feature >= 0
+            gain[split] = held_ones[split] * (held[split] - held_ones[split]) / held[split] - least[split]
+        split = feature >= 0
+        number = np.cumsum(split) - 1
+        levels.append((feature, cut, np.where(split, placed + nodes + 2 * number, -1), held_ones / held, gain))
+        keep = split[node]
+        node, point, weight = node[keep], point[keep], weight[keep]
+        node = 2 * number[node] + (ranks[feature[node], point] > last_left[node])
+        placed, nodes = placed + nodes, 2 * int(split.sum())
+    return Trees(len(weights), *(np.concatenate(part) for part in zip(*levels)))
+
+
+def votes(trees: Trees, points: np.ndarray) -> np.ndarray:
+    """The sum over the trees of the attack share in the leaf that each point falls into."""
+    total = np.zeros(len(points))
+    for root in range(trees.count):
+        node, rows = np.full(len(points), root), np.arange(len(points))
+        while len(rows):
+            feature = trees.feature[node[rows]]
+            leaf = feature < 0
+            total[rows[leaf]] += trees.share[node[rows[leaf]]]
+            rows, feature = rows[~leaf], feature[~leaf]
+            at = node[rows]
+            node[rows] = trees.child[at] + (points[rows, feature] > trees.cut[at])
+    return total
 
 
 def fit_margin(x: np.ndarray, attack: np.ndarray, rows: np.ndarray, cost: float, smooth: float = 0.25) -> np.ndarray:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.operators import baseline, evaluate, models, perturb, sampling
+from flowgauge.operators.forests import load_forest, predict_forest
 from flowgauge.operators.sampling import BENCHMARK_FEATURES, CONSISTENCY_FEATURES, SEED
 from flowgauge.session import cut_lineage, new_folder
-from flowgauge.sources.capture_files import read_benchmark_files
+from flowgauge.sources.capture_files import classify_lines, delivered_features, read_benchmark_files
 from flowgauge.sources.tables import read_capture_lines, read_captures, read_flows, read_noise_profiles
 
 KEY = "capture_id"
@@ -117,6 +118,24 @@ def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, "KNN")
 
 
+def save_detectors(spark: SparkSession, folder: str, path: str, seed: int = SEED) -> None:
+    """Fit a random forest on all benchmark rows of each capture, classes balanced first, and save them in the new folder `path`."""
+    train, _, _ = models.prepare(_bench(spark, folder), None, BENCHMARK_FEATURES, False, seed=seed)
+    models.fit_trees("RF", train, [KEY], BENCHMARK_FEATURES, seed).save(path)
+
+
+def flag_attacks(spark: SparkSession, flows: DataFrame, path: str) -> DataFrame:
+    """`flows` (capture_id and the benchmark's features) with a `prediction` of the detectors saved in `path`."""
+    return predict_forest(load_forest(spark, path, [KEY], BENCHMARK_FEATURES), flows)
+
+
+def detect_delivered_attacks(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Flag attacks in the flows of delivered files with detectors learned from the loaded captures and saved in `path`."""
+    path = path or new_folder(spark, "detectors")
+    save_detectors(spark, folder, path)
+    return flag_attacks(spark, delivered_features(classify_lines(read_capture_lines(spark, folder)), BENCHMARK_FEATURES), path)
+
+
 def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, precision, recall and F1 per capture, model and split."""
     split = _split(spark, folder)
