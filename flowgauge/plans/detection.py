@@ -46,11 +46,12 @@ def load_benchmark_files(spark: SparkSession, folder: str, out_dir: str | None =
 
 def group_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Benchmark rows with a train / validation / test split by flow id."""
-    return _split(spark, folder, seed).select(*BENCH_COLUMNS, "split")
+    return sampling.group_split(_bench(spark, folder), seed=seed).select(*BENCH_COLUMNS, "split")
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.split_summary(_split(spark, folder))
+    """Rows, share and class counts of each split."""
+    return sampling.split_summary(sampling.group_split(_bench(spark, folder)))
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +232,7 @@ def run_detection_benchmark(spark: SparkSession, folder: str, out_dir: str, fold
     from flowgauge.sources.sinks import write_model_results
     metrics, profiles = _robustness_long(spark, folder)
     wide = evaluate.widen_metrics(metrics, [KEY, "split", "model"], profiles)
-    write_model_results(out_dir, cross_validate(spark, folder, folds), wide)
+    write_model_results(out_dir, cross_validate(spark, folder, folds), cut_lineage(wide))
 
 
 def _consistency(spark: SparkSession, folder: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -279,4 +280,6 @@ def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
     stats = long(distributions.compare_statistics(clean.fill_nonfinite_max(flows)), "statistics", "column_name",
                  ["mean", "std", "median", "min", "max", "infinite_count"])
     model = long(model_consistency(spark, folder), "model", None, ["accuracy", "precision", "recall"])
-    return shape.unionByName(labels).unionByName(stats).unionByName(model)
+    report = shape.unionByName(labels).unionByName(stats).unionByName(model)
+    # Labels come by falling frequency.
+    return report.orderBy(KEY, "section", "metric", F.when(F.col("section") == "labels", -F.col("value")), "feature")

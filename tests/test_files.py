@@ -20,6 +20,13 @@ def test_csv_folder_with_awkward_files(spark, tmp_path):
     assert rows == {("a-b", 80, "DDoS"), ("c-d", 443, "Benign"), ("e-f", 53, "Benign")}
 
 
+def test_columns_that_all_captures_have(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Label,Protocol,Src Port,Flow Byts/s\nx,6,1,2.5\n")
+    (tmp_path / "b.csv").write_text("Flow Byts/s,Label,Src Port\n1,y,2\n")
+    captures = spark.createDataFrame([(1, "n", "a.csv"), (2, "n", "b.csv")], "capture_id long, dataset_name string, source_path string")
+    assert load_catalog(captures, F.concat(F.lit(f"{tmp_path}/"), "source_path")).comparable == ["src_port", "flow_byts_s"]
+
+
 def test_quoted_headers_and_line_breaks(spark, tmp_path):
     # Made-up exports: quoted names, a line break, a comma and doubled quotes inside quotes, numbers in odd forms.
     (tmp_path / "quoted.csv").write_text('"Flow ID","Src Port","Label"\n"a\nb",80,"DDoS, ""new"""\n"Flow ID","Src Port","Label"\nc,1e3,Benign\n')
@@ -36,14 +43,15 @@ def test_catalog_goes_on_past_files_that_fail(spark, tmp_path):
     (tmp_path / "d.csv.gz").write_bytes(b"no archive")
     files = ["a [1].csv", "b.csv", "absent.csv", "c.csv", "d.csv.gz", None]
     captures = spark.createDataFrame([(i, "n", f) for i, f in enumerate(files)], "capture_id long, dataset_name string, source_path string")
-    report, flows = load_catalog(captures, F.concat(F.lit(f"{tmp_path}/"), "source_path"))
+    report, flows, comparable = load_catalog(captures, F.concat(F.lit(f"{tmp_path}/"), "source_path"))
     found = {r.capture_id: r for r in report.collect()}
     assert tuple(found[0])[3:] == (True, 3, 2, 2, None) and tuple(found[1])[3:] == (True, 0, 3, 0, None)
     for i in range(2, 6):
         assert tuple(found[i])[3:7] == (False, None, None, None) and found[i].error
     assert {(r.capture_id, r.flow_id, r.label) for r in flows.collect()} == {(0, "x\ny", "DDoS"), (0, "z", "ddos-, udp"), (0, None, "Benign")}
     assert len(flows.columns) == 85
-    report, flows = load_catalog(captures.limit(0), F.col("source_path"))
+    assert comparable == []
+    report, flows, _ = load_catalog(captures.limit(0), F.col("source_path"))
     assert report.count() == flows.count() == 0
 
 
