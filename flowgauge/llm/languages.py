@@ -9,7 +9,6 @@ weights, and a batch of texts is scored by a single matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ LANDMARKS = 300
 RIDGE = 1e-2
 BATCH = 128
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def present_ngrams(text: str) -> np.ndarray:
@@ -49,7 +47,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The best language of each text and a score from 0 to 1, 0.5 being the border of its class."""
-        known = np.array([bool(self.languages) and bool(LETTER.search(t)) for t in texts], bool)
+        known = np.array([bool(self.languages) and any(map(str.isalpha, t)) for t in texts], bool)
         names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         if known.any():
             present = np.stack([present_ngrams(t) for t, k in zip(texts, known) if k]).astype(np.float32)
@@ -89,7 +87,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     A seeded draw of at most `TRAINING_ROWS` rows, as many of each language, is used; what
     reaches the driver are their presence bits, 8 KB each.  Rows without a language or without a letter
-    are left out.  The draw ranks ids within salted parts of a language first, so
+    are left out, of rows that share an id one is used, and of more languages than that the first drawn.  The draw ranks ids within salted parts of a language first, so
     no task sees all rows of a frequent one.
     """
     labelled = labelled.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -99,6 +97,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     for part in (["lang", F.pmod("draw", F.lit(64))], ["lang"]):
         order = Window.partitionBy(*part).orderBy("draw", "doc_id")
         ids = ids.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= quota).drop("place")
+    ids = ids.orderBy("draw", "doc_id").limit(TRAINING_ROWS)
     chosen = labelled.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,7 +105,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
             packed = [np.packbits(present_ngrams(t)).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "bits": packed})
 
-    rows = sorted(chosen.mapInPandas(bits, "doc_id long, lang string, bits binary").collect())
+    chosen = chosen.mapInPandas(bits, "doc_id long, lang string, bits binary")
+    rows = sorted(chosen.groupBy("doc_id").agg(F.min(F.struct("lang", "bits")).alias("own")).select("doc_id", "own.*").collect())
     present = np.array([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows], bool).reshape(-1, COLUMNS)
     return fit(present, [r.lang for r in rows])
 

@@ -3,7 +3,7 @@
 If an item occurs with at most `k` edits and is split into `k + 1` pieces, one piece
 must occur unchanged.  One automaton finds all pieces of all items in a single pass over a
 text; around each hit, bit-parallel edit distance (Myers) decides.  Texts are compared as
-lower-case words with single spaces between them.
+lower-case words with single spaces around them, so an item begins and ends with whole words.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ BLOCK_CHARS = 4_000_000
 
 
 def plain(text: str) -> str:
-    return " ".join(WORDS.findall(text.lower()))
+    words = WORDS.findall(text.lower())
+    return f" {' '.join(words)} " if words else ""
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -51,7 +52,7 @@ class ItemFinder:
     """Finds items (id and text) in texts, up to `error_rate` edits per character."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, item, int(len(item) * error_rate)) for i, item in ((i, plain(t)) for i, t in items) if item]
+        self.items = [(i, item, int((len(item) - 2) * error_rate)) for i, item in ((i, plain(t)) for i, t in items) if item]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, item, budget) in enumerate(self.items):
             cuts = [len(item) * p // (budget + 1) for p in range(budget + 2)]

@@ -55,7 +55,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.5, rep
 
 
 def mix_sources(sizes: DataFrame, weights: DataFrame, share: float = 1.5, repeats: int = 2,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, keep: list[str] | None = None) -> DataFrame:
     """Decide how often each document enters the mix.
 
     `sizes` has `doc_id`, `source` and `size`, `weights` has `source` and a
@@ -68,9 +68,10 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, share: float = 1.5, repeat
     The random order depends on `seed` and `doc_id` alone.  A null source is a source
     of its own, repeated rows are separate documents, an empty document is never
     taken, and an empty table gives an empty result.  Running sums go over hash
-    buckets first and then inside each bucket, so no source is one task's work.
+    buckets first and then inside each bucket, so no source is one task's work.  Columns named in `keep` pass through.
     """
-    sizes = stored(sizes.select("doc_id", "source", "size"), "sizes")
+    keep = keep or []
+    sizes = stored(sizes.select("doc_id", "source", "size", *keep), "sizes")
     buckets = max(1, sizes.count() // ROWS_PER_BUCKET)
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
     rows = sizes.withColumns({"draw": draw, "bucket": F.pmod(draw, F.lit(buckets))})
@@ -84,7 +85,7 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, share: float = 1.5, repeat
     rows = rows.join(small_side(offsets, "offsets"),
                      F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
 
-    inside = (Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size")
+    inside = (Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size", *keep)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("end", F.col("offset") + F.sum("size").over(inside))
     middle = F.col("end") - F.col("size") / 2
@@ -92,17 +93,16 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, share: float = 1.5, repeat
     return (rows.withColumn("copies", F.greatest(F.lit(0), F.least(F.lit(repeats), copies)).cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken"),
-                    F.when(F.col("target") > 0, F.col("end") / F.col("target")).alias("finish"))
+                    F.when(F.col("target") > 0, F.col("end") / F.col("target")).alias("finish"), *keep)
             .orderBy(F.col("finish").asc_nulls_last(), "doc_id"))
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     """The rows of `docs` that `plan` (from `mix_sources`) takes, repeated as planned, columns unchanged.
 
-    A row whose `doc_id` is null has no entry that it could be found by and is left out.
+    `key` is a column of both that tells all rows apart.
     """
-    chosen = plan.filter("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_copies")) \
-        .dropDuplicates(["_mix_id"])
-    return (docs.join(chosen, docs["doc_id"] == F.col("_mix_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    chosen = plan.filter("copies > 0").select(key, F.expr("sequence(1L, copies)").alias("copies"))
+    chosen = chosen.toDF(f"{key} planned", f"{key} copies")
+    return (docs.join(chosen, docs[key] == chosen[f"{key} planned"])
+            .select(*[docs[c] for c in docs.columns], F.explode(f"`{key} copies`").alias(f"{key} copy")).drop(f"{key} copy"))

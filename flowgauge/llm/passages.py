@@ -4,7 +4,7 @@ A gear hash rolls over the last 32 characters.  A chunk ends at a word whose has
 than those of the `REACH` words on either side, so cuts depend on the text nearby alone: an
 insertion changes the chunks around it, and a passage is cut alike wherever it stands.
 
-A repeat is a run of words that occurred before, in order of `doc_id` and position; how words are spaced doesn't matter.
+A repeat is a run of at least so many words that occurred before, in order of `doc_id` and position; how words are spaced doesn't matter.
 The shortest runs that are long enough are compared, each counted to the chunk it begins in.  If a chunk and the text that
 its runs reach into occurred before, so did all its runs.  The runs of other chunks are compared one by one, as far as
 their samples occur again: the sample of a stretch is the piece of `SAMPLE` characters with the smallest hash, so
@@ -25,6 +25,7 @@ from flowgauge.llm.tables import stored
 
 REACH = 16
 SAMPLE = 24
+LONGEST_RUN = 90
 BASE = 0x9E3779B97F4A7C15
 GEAR = np.array([zlib.crc32(bytes([b, 171])) for b in range(256)], np.uint32)
 
@@ -61,6 +62,14 @@ def packed(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return (high.astype(np.int64) << 32) + low
 
 
+def word_ends(text: str) -> np.ndarray:
+    """Where each word ends, in code points; the last one ends with the text."""
+    blank = np.append(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 32) <= 32
+    ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    ends[-1:] = len(blank) - 1
+    return ends
+
+
 class WordRuns:
     """The shortest runs of words with `least` characters, one blank a word included.
 
@@ -73,8 +82,7 @@ class WordRuns:
         blank = codes <= 32
         kept = ~blank
         kept[1:] |= kept[:-1].copy()
-        self.ends = np.flatnonzero(kept & blank)
-        self.ends[-1:] = len(codes) - 1
+        self.ends = word_ends(text)
         codes = np.where(blank, np.uint64(32), codes)[kept]
         self.words = np.append(0, np.flatnonzero(codes == 32) + 1)
         powers = np.multiply.accumulate(np.full(len(codes), BASE, np.uint64))
@@ -91,18 +99,14 @@ class WordRuns:
         """Hashes of the characters between `starts` and `ends`, equal for equal ones."""
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
-    def places(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Start and end in the text, with the blanks before."""
-        return packed(np.append(0, self.ends)[first], self.ends[last - 1])
-
     def chunks(self, text: str) -> tuple[np.ndarray, ...]:
-        """Chunks in which runs begin: their words, the place their runs cover, and hashes of the chunk and of the text its runs reach into."""
+        """Chunks in which runs begin: their words, the words their runs cover, and hashes of the chunk and of the text its runs reach into."""
         cuts = np.unique(np.append(0, np.searchsorted(self.ends, chunk_ends(text), side="right")))
         bounds = np.searchsorted(self.first, cuts)
         filled = bounds[1:] > bounds[:-1]
         start, end, covered = cuts[:-1][filled], cuts[1:][filled], self.last[bounds[1:][filled] - 1]
         reach = np.minimum(self.after[end], len(self.words) - 1)
-        return (packed(start, end), self.places(start, covered), self.hashes(self.words[start], self.words[end]).view(np.int64),
+        return (packed(start, end), packed(start, covered), self.hashes(self.words[start], self.words[end]).view(np.int64),
                 self.hashes(self.words[end], self.words[reach]).view(np.int64))
 
     def leave_out(self, chunks: np.ndarray) -> None:
@@ -132,7 +136,7 @@ class WordRuns:
         return values, 1 + (starts[end] - starts[begin] > self.least - SAMPLE)
 
     def candidates(self, again: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place and hash of the runs whose sample is in `again`; equal runs that overlap, as in a row of equal words, are joined to one."""
+        """Words and hash of the runs whose sample is in `again`; equal runs that overlap, as in a row of equal words, are joined to one."""
         kept = np.isin(self.samples(), again)
         first, last = self.first[kept], self.last[kept]
         values = self.hashes(self.words[first], self.words[last])
@@ -140,7 +144,7 @@ class WordRuns:
         first, last, values = first[order], last[order], values[order]
         begins = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (first[1:] >= last[:-1]))[:len(values)])
         ends = np.append(begins, len(values))[1:] - 1
-        return self.places(first[begins], last[ends]), values[begins].view(np.int64)
+        return packed(first[begins], last[ends]), values[begins].view(np.int64)
 
 
 def for_each_text(texts: DataFrame, find, columns: dict[str, str]) -> DataFrame:
@@ -162,28 +166,30 @@ def later_copies(rows: DataFrame, key: list[str], place: str) -> DataFrame:
     return rows.join(first, key).filter(order != F.col("first")).withColumn("kept_in", F.col("first.doc_id")).drop("first")
 
 
-def join_spans(places: pd.Series) -> pd.Series:
-    """Join places that overlap or touch."""
-    out = []
-    for spans in places:
-        spans = np.sort(spans)
-        starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
-        begins = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
-        last = np.append(begins[1:], len(spans)) - 1
-        out.append([{"start": a, "end": b} for a, b in zip(starts[begins].tolist(), ends[last].tolist())])
-    return pd.Series(out)
+def join_spans(found: list[dict], words: int) -> dict:
+    """Join runs that overlap; keep those of at least `words` words, and the documents that hold their first copies."""
+    places = np.array([run["place"] for run in found])
+    order = np.argsort(places)
+    starts, ends = places[order] >> 32, np.maximum.accumulate(places[order] & 0xFFFFFFFF)
+    number = np.cumsum(np.append(False, starts[1:] >= ends[:-1]))
+    begins = np.flatnonzero(np.append(True, number[1:] > number[:-1]))
+    firsts, lasts = starts[begins], ends[np.append(begins[1:], len(starts)) - 1]
+    long = lasts - firsts >= words
+    return {"spans": [{"start": a, "end": b} for a, b in zip(firsts[long].tolist(), lasts[long].tolist())],
+            "kept_in": sorted({found[n]["kept_in"] for n in order[long[number]]})}
 
 
-def repeated_passages(docs: DataFrame, least: int = 90) -> DataFrame:
-    """`doc_id`, `spans` (start and end of each repeat, in order) and `kept_in` (documents with the first copies).
+def repeated_passages(docs: DataFrame, words: int = 51) -> DataFrame:
+    """`doc_id`, `spans` (first word of each repeat and the word after it, in order) and `kept_in` (documents with the first copies).
 
-    Every repeated run of words with at least `least` characters, one blank a word included, is found to both its ends.
-    With the default, passages of over fifty words are found and single repeated lines stay.  Text that starts
+    Every repeated run of at least `words` words is found to both its ends; shorter ones stay.  Text that starts
     over within a few words, like a row of equal words, doesn't repeat itself.  Null
-    texts and rows without an id repeat nothing; rows that share an id are one document.
+    texts and rows without an id repeat nothing; rows that share an id are one document; an empty table gives an empty result.
     """
+    # Runs are compared by characters.  Words of one letter and a blank are the shortest there are.
+    least = min(LONGEST_RUN, 2 * words - 1)
     if least < SAMPLE:
-        raise ValueError(f"least must be {SAMPLE} or more")
+        raise ValueError(f"words must be {SAMPLE // 2 + 1} or more")
     texts = docs.select("doc_id", "text").filter("text is not null and doc_id is not null")
     chunks = stored(for_each_text(texts, lambda row: WordRuns(row.text, least).chunks(row.text),
                                   {"words": "long", "place": "long", "chunk": "long", "reach": "long"}), "chunks")
@@ -203,9 +209,13 @@ def repeated_passages(docs: DataFrame, least: int = 90) -> DataFrame:
     runs = stored(for_each_text(texts.join(again, "doc_id"), lambda row: other_runs(row).candidates(row.again),
                                 {"place": "long", "run": "long"}), "word-runs")
     repeats = copied.select("doc_id", "place", "kept_in").unionByName(later_copies(runs, ["run"], "place").drop("run"))
-    joined = F.pandas_udf(join_spans, "array<struct<start:int,end:int>>")
-    return (repeats.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.array_sort(F.collect_set("kept_in")).alias("kept_in"))
-            .select("doc_id", joined("places").alias("spans"), "kept_in"))
+
+    @F.pandas_udf("spans array<struct<start:int,end:int>>, kept_in array<long>")
+    def joined(found: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([join_spans(runs, words) for runs in found], columns=["spans", "kept_in"])
+
+    return (repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "kept_in")).alias("found"))
+            .select("doc_id", joined("found").alias("found")).select("doc_id", "found.*").filter(F.size("spans") > 0))
 
 
 def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -214,8 +224,9 @@ def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
     def remaining(texts: pd.Series, spans: pd.Series) -> pd.Series:
         out = []
         for text, removed in zip(texts, spans):
-            starts = [0, *(s["end"] for s in removed)]
-            out.append("".join(text[a:b] for a, b in zip(starts, [*(s["start"] for s in removed), len(text)])))
+            ends = [0, *word_ends(text).tolist()]
+            starts = [0, *(ends[s["end"]] for s in removed)]
+            out.append("".join(text[a:b] for a, b in zip(starts, [*(ends[s["start"]] for s in removed), len(text)])))
         return pd.Series(out)
 
     return docs.select("doc_id", "text").join(found, "doc_id").withColumn("text", remaining("text", "spans"))

@@ -180,7 +180,7 @@ def test_languages_are_told_apart(spark):
     texts = {i: (lang, " ".join(draw.choices(words[lang], k=12))) for i in range(90) for lang in [sorted(words)[i % 3]]}
     docs = documents(spark, [(i, t) for i, (_, t) in texts.items()], langs={i: lang for i, (lang, _) in texts.items()})
     model = languages.learn_languages(docs.filter("doc_id < 60"))
-    found = {r.doc_id: r for r in languages.predict_languages(docs.filter("doc_id >= 60").unionByName(documents(spark, [(-1, None), (-2, "12 ;"), (-3, "")])), model).collect()}
+    found = {r.doc_id: r for r in languages.predict_languages(docs.filter("doc_id >= 60").unionByName(documents(spark, [(-1, None), (-2, "12 ;"), (-3, ""), (-4, "½ ²")])), model).collect()}
     assert all(found[i].lang_pred == texts[i][0] and found[i].score > 0.5 for i in range(60, 90))
     assert {found[i].lang_pred for i in (-1, -2, -3)} == {"und"}
     unlearned = languages.learn_languages(docs.limit(0))
@@ -229,11 +229,33 @@ def test_every_passage_is_found_and_cut_whole(spark):
         own = [" ".join("".join(draw.choices("abcdefghij", k=draw.randint(1, 5))) for _ in range(n)) for n in (51 if i % 2 else 30, 20, 20, 20, 20)]
         texts += [(i, f"{own[1]}Q {own[0]} Q{own[2]}"), (i + 1000, f"{own[3]}R {own[0].replace(' ', chr(10), 3)} R{own[4]}")]
     docs = documents(spark, texts)
-    rows = {r.doc_id: r for r in passages.remove_passages(docs, passages.repeated_passages(docs, 60)).collect()}
+    rows = {r.doc_id: r for r in passages.remove_passages(docs, passages.repeated_passages(docs, 30)).collect()}
     assert set(rows) == {i + 1000 for i in range(300)}
     assert all(r.kept_in == [i - 1000] and r.text.count(" ") == 39 and "R R" in r.text for i, r in rows.items())
 
 
+def test_removed_words_are_those_of_long_repeats(spark):
+    draw = random.Random(9)
+    shared = [prose(i, 45 + i).split() for i in range(12)]  # passages of 45 to 56 words
+    texts = []
+    for i in range(60):
+        words = []
+        for part in draw.sample(shared, 2):
+            words += [*prose(draw.random(), 8).split(), *part[draw.randint(0, 2):]]
+        texts.append((i, " ".join(words)))
+    seen, expected = set(), {}
+    for i, text in texts:
+        words, covered = text.split(), set()
+        runs = [tuple(words[k:k + 51]) for k in range(len(words) - 50)]
+        covered.update(w for k, run in enumerate(runs) if run in seen for w in range(k, k + 51))
+        seen.update(runs)
+        if covered:
+            expected[i] = [w for k, w in enumerate(words) if k not in covered]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.text.split() for r in passages.remove_passages(docs, passages.repeated_passages(docs)).collect()}
+    assert found == expected and len(expected) > 20
+
+
 def test_repeats_inside_a_document_and_whole_copies(spark):
     passage, row = prose(50, 60), "w " * 500
     texts = [(1, f"{passage} {prose(1, 20)} {passage}"), (2, row), (3, row), (4, prose(2, 60)), (5, prose(2, 60)), (5, prose(2, 60)), (6, "short"), (7, "short")]
@@ -280,6 +302,12 @@ def test_leaks_within_the_error_budget_are_found(spark):
     assert leaks.find_leaks(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_short_items_are_whole_words(spark):
+    texts = [(1, "The departure"), (2, "An art."), (2, "art"), (3, "artful part")]
+    items = spark.createDataFrame([(7, "Art!")], "item_id long, text string")
+    assert sorted(r.doc_id for r in leaks.find_leaks(documents(spark, texts), items).collect()) == [2, 2]
+
+
 # --- source mix ------------------------------------------------------------------------------------------------------
 
 def test_mix_reaches_its_targets(spark, monkeypatch):
@@ -304,7 +332,7 @@ def test_mix_reaches_its_targets(spark, monkeypatch):
     taken = {s: sum(r.taken for r in rows if r.source == s) for s in total}
     assert len(rows) == 1200 and all(abs(taken[s] - wanted[s]) <= 9 for s in total)
     assert [tuple(r) for r in rows] == [tuple(r) for r in mixing.mix_sources(sizes.repartition(5), mixing.cycling_weights(docs, [5.0, 2.0, 1.0])).collect()]
-    mixed = Counter(r.doc_id for r in mixing.mixed_documents(docs, plan).collect())
+    mixed = Counter(r.doc_id for r in mixing.mixed_documents(docs, plan, "doc_id").collect())
     assert mixed == Counter({r.doc_id: r.copies for r in rows if r.copies})
     assert mixing.mix_sources(sizes.limit(0), mixing.cycling_weights(docs, [1.0])).count() == 0
 
@@ -322,3 +350,29 @@ def test_one_row_of_each_class_stays(spark):
     kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, texts), "").collect()
     assert Counter((r.doc_id, r.text) for r in kept) == Counter(
         [(1, prose(1, 60)), (3, prose(2, 60)), (3, prose(3, 60)), (6, prose(4, 60)), (7, None), (7, None)])
+
+
+def test_pipeline_from_documents_to_records(spark, tmp_path):
+    # Made up: rows that share an id or have none, copies, a leaked item, texts without letters.
+    item = prose(70, 40)
+    rows = [(i, prose(i, 30 + i), "en", f"s{i % 3}", 1, "a", "b", "c") for i in range(40)]
+    rows += [(5, prose(5, 35), "en", "s1", 1, "a", "b", "c"), (6, prose(500, 50), "en", "s1", 1, "a", "b", "c"), (None, prose(501, 50), None, None, 1, "a", "b", "c"),
+             (90, f"see {item} there", "en", "s1", 1, "a", "b", "c"), (91, "12 ; 3", "en", "s1", 1, "a", "b", "c"), (92, None, "en", "s1", 1, "a", "b", "c"), (6, "...", "en", "s1", 1, "a", "b", "c")]
+    docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("row", "_row")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept, stages = docs, dict(corpus_pipeline.STAGES)
+    for name, gone in (("language ID", 3), ("near duplicates", 1), ("benchmark decontamination", 1)):
+        kept, before = stages[name](spark, kept, str(tmp_path)), kept.count()
+        kept.write.parquet(f"{tmp_path}/{name}")
+        kept = spark.read.parquet(f"{tmp_path}/{name}")
+        assert kept.columns == docs.columns and before - kept.count() == gone
+    assert kept.filter("_row = 'b'").count() == 42 and kept.filter("doc_id is null").count() == 1 and kept.filter("doc_id = 6").count() == 2
+    mixed = stages["source mix"](spark, kept, str(tmp_path))
+    words = {r.text: len(r.text.split()) for r in kept.collect()}
+    taken = [r.text for r in mixed.collect()]
+    assert mixed.columns == docs.columns and abs(sum(map(words.get, taken)) - 1.5 * sum(words.values())) <= 4 * 35
+    assert max(Counter(taken).values()) == 2
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.count() == len(taken) and {"doc_id", "start", "n_tokens", "ids_crc32"} <= set(result.columns)
