@@ -15,6 +15,21 @@ from flowgauge.llm.tables import read_documents, small_side, stored
 from flowgauge.sources.tables import read_table
 
 
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number for each row, as several can share an id or have none, and the name of its column.
+
+    The numbers follow from the places of the rows in their files, so every reading of a stored table gives the same."""
+    name = "_row"
+    while name in {column.lower() for column in docs.columns}:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
+def without(docs: DataFrame, key: str, rows: DataFrame, name: str) -> DataFrame:
+    """The rows of `docs` whose `key` isn't in `rows`, less the key."""
+    return docs.join(small_side(rows.distinct(), name), key, "left_anti").drop(key)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, as they have no text or no letters.
 
@@ -23,35 +38,34 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = languages.learn_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = languages.predict_languages(docs, model)
-    unknown = found.filter(F.col("lang_pred") == languages.UNKNOWN).select("doc_id").distinct()
-    return docs.join(small_side(unknown, "unknown-language"), "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_key(docs)
+    found = languages.predict_languages(keyed.select(F.col(key).alias("doc_id"), "text"), model)
+    return without(keyed, key, found.filter(F.col("lang_pred") == languages.UNKNOWN).select(F.col("doc_id").alias(key)), "unknown-language")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each class of near duplicates.
-
-    Rows are told apart by a key of their own, as several can share an id or have none.
-    """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    classes = similar_sets.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    rows = stored(keyed.select("_row", "doc_id").join(classes.select("_row", "class_id"), "_row"), "row-classes")
-    kept = rows.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    copies = rows.select("_row").join(kept.select("_row"), "_row", "left_anti")
-    return keyed.join(small_side(copies, "copies"), "_row", "left_anti").select(docs.columns)
+    """Keep one row, the one with the smallest id, of each class of near duplicates."""
+    keyed, key = with_key(docs)
+    classes = similar_sets.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
+    rows = stored(keyed.select(F.col(key).alias("row"), "doc_id").join(classes, "row"), "row-classes")
+    kept = rows.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    copies = rows.select("row").join(kept.select("row"), "row", "left_anti")
+    return without(keyed, key, copies.withColumnRenamed("row", key), "copies")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaked = leaks.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(small_side(leaked, "leaked"), "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_key(docs)
+    leaked = leaks.find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return without(keyed, key, leaked.select(F.col("doc_id").alias(key)), "leaked")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources have the weights wanted."""
-    sizes = stored(docs.select("doc_id", "source", mixing.count_words(docs["text"]).alias("size")), "mix-sizes")
-    plan = mixing.mix_sources(sizes, mixing.cycling_weights(sizes, SOURCE_WEIGHTS))
-    return mixing.mixed_documents(docs, plan)
+    keyed, key = with_key(docs)
+    sizes = stored(keyed.select("doc_id", "source", mixing.count_words(keyed["text"]).alias("size"), F.col(key).alias("row")), "mix-sizes")
+    plan = mixing.mix_sources(sizes, mixing.cycling_weights(sizes, SOURCE_WEIGHTS), keep=["row"])
+    return mixing.mixed_documents(keyed, plan.withColumnRenamed("row", key), key).drop(key)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
