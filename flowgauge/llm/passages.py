@@ -166,17 +166,16 @@ def later_copies(rows: DataFrame, key: list[str], place: str) -> DataFrame:
     return rows.join(first, key).filter(order != F.col("first")).withColumn("kept_in", F.col("first.doc_id")).drop("first")
 
 
-def join_spans(found: list[dict], words: int) -> dict:
+def join_spans(places: np.ndarray, firsts: np.ndarray, words: int) -> tuple[list[dict], np.ndarray]:
     """Join runs that overlap; keep those of at least `words` words, and the documents that hold their first copies."""
-    places = np.array([run["place"] for run in found])
     order = np.argsort(places)
     starts, ends = places[order] >> 32, np.maximum.accumulate(places[order] & 0xFFFFFFFF)
-    number = np.cumsum(np.append(False, starts[1:] >= ends[:-1]))
-    begins = np.flatnonzero(np.append(True, number[1:] > number[:-1]))
-    firsts, lasts = starts[begins], ends[np.append(begins[1:], len(starts)) - 1]
-    long = lasts - firsts >= words
-    return {"spans": [{"start": a, "end": b} for a, b in zip(firsts[long].tolist(), lasts[long].tolist())],
-            "kept_in": sorted({found[n]["kept_in"] for n in order[long[number]]})}
+    begins = np.append(True, starts[1:] >= ends[:-1])
+    at = np.flatnonzero(begins)
+    starts, ends = starts[at], ends[np.append(at[1:], len(order)) - 1]
+    long = ends - starts >= words
+    return ([{"start": a, "end": b} for a, b in zip(starts[long].tolist(), ends[long].tolist())],
+            np.unique(firsts[order[long[np.cumsum(begins) - 1]]]))
 
 
 def repeated_passages(docs: DataFrame, words: int = 51) -> DataFrame:
@@ -211,11 +210,11 @@ def repeated_passages(docs: DataFrame, words: int = 51) -> DataFrame:
     repeats = copied.select("doc_id", "place", "kept_in").unionByName(later_copies(runs, ["run"], "place").drop("run"))
 
     @F.pandas_udf("spans array<struct<start:int,end:int>>, kept_in array<long>")
-    def joined(found: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([join_spans(runs, words) for runs in found], columns=["spans", "kept_in"])
+    def joined(places: pd.Series, firsts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([join_spans(*own, words) for own in zip(places, firsts)], columns=["spans", "kept_in"])
 
     return (repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "kept_in")).alias("found"))
-            .select("doc_id", joined("found").alias("found")).select("doc_id", "found.*").filter(F.size("spans") > 0))
+            .select("doc_id", joined("found.place", "found.kept_in").alias("found")).select("doc_id", "found.*").filter(F.size("spans") > 0))
 
 
 def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -26,16 +26,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    """Write `docs` as token records, read them back, and give each document's place in the token stream and a checksum."""
+    """Write `docs` as token records and give each document's place in the token stream and a checksum, as read back from the files."""
     spark = docs.sparkSession
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     folder = new_folder(spark, "token-records")
     records.write_records(docs, folder, tokenizer, END_ID)
-    starts = small_side(records.shard_starts(records.read_index(spark, folder)), "shard-starts")
-    return records.read_records(spark, folder).join(starts, "shard").select(
-        "doc_id", (F.col("shard_start") + F.col("before")).alias("start"),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    index = records.read_index(spark, folder)
+    starts = small_side(records.shard_starts(index), "shard-starts")
+    return index.join(starts, "shard").select("doc_id", (F.col("shard_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,19 +96,23 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, sha
                 framed = (frame(document_data(i, width, own + end))[:-1]
                           for i, own in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())))
                 yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
+            del batch, part
+            pa.default_memory_pool().release_unused()
 
     records = (docs.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id").sortWithinPartitions("doc_id")
                .mapInArrow(encode, "record binary"))
     # The text sink writes a string's bytes as they are, and a newline after each.
     records.select(F.col("record").cast("string").alias("value")).write.text(f"{folder}/shards")
-    placed = read_records(spark, folder).select("shard", "offset", "length", "doc_id",
+    placed = read_records(spark, folder).select("shard", "offset", "length", "doc_id", "before", F.crc32("ids").alias("ids_crc32"),
                                                 (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
     placed.write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The place and length of every record: `shard`, `offset`, `length`, `doc_id` and `n_tokens`."""
-    return spark.read.schema("shard string, offset long, length long, doc_id long, n_tokens long").parquet(f"{folder}/index")
+    """The place of every record, read from the shards: `shard`, `offset`, `length`, `doc_id`, `before` (tokens earlier in the shard),
+    `ids_crc32` (of the ids as unsigned 32-bit integers) and `n_tokens`."""
+    schema = "shard string, offset long, length long, doc_id long, before long, ids_crc32 long, n_tokens long"
+    return spark.read.schema(schema).parquet(f"{folder}/index")
 
 
 def shard_starts(index: DataFrame) -> DataFrame:
@@ -124,13 +128,19 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` are the token ids as little-endian unsigned 32-bit integers.
     """
+    # A session of its own, as its tasks are to take one file at a time.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/shards")
              .select("path", "content"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_encoder.cache_clear()  # a process that wrote records before needs the memory now
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 yield from _parsed(path.as_py(), memoryview(content.as_buffer()))
+            del batch, content
+            pa.default_memory_pool().release_unused()
 
     return files.mapInArrow(parse, "shard string, offset long, length long, doc_id long, before long, ids binary")
 
