@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.randomness import draw_binomial
 from flowgauge.operators import evaluate, models, perturb
-from flowgauge.operators.trees import forest_votes
+from flowgauge.operators.trees import grow_trees, votes
 
 PROFILES = [
     perturb.NoiseProfile("base", 0.0, 0.0, 0.0, None, None),
@@ -136,9 +136,9 @@ def test_a_tree_separates_all_cells_and_a_forest_votes():
     rng = np.random.default_rng(1)
     bins = np.unique(rng.integers(0, 12, (300, 3)), axis=0)
     attack, rows = rng.integers(0, 2, len(bins)), rng.integers(1, 5, len(bins))
-    tree = forest_votes(bins, attack, rows, bins, trees=1, tried=3, resample=False, n_bins=12, seed=0)
+    tree = votes(grow_trees(bins, attack, rows[None], 3, rng), bins)
     assert (tree == attack).all()
-    forest = forest_votes(bins, attack, rows, bins, trees=60, tried=1, resample=True, n_bins=12, seed=0)
+    forest = votes(grow_trees(bins, attack, rng.multinomial(rows.sum(), rows / rows.sum(), 60), 1, rng), bins)
     assert ((forest > 30) == attack).mean() > 0.9 and forest.min() >= 0 and forest.max() <= 60
 
 
