@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.operators import baseline, evaluate, models, perturb, sampling
+from flowgauge.operators import baseline, evaluate, features, models, perturb, sampling
 from flowgauge.operators.forests import load_forest, predict_forest
 from flowgauge.operators.sampling import BENCHMARK_FEATURES, CONSISTENCY_FEATURES, SEED
 from flowgauge.session import cut_lineage, new_folder
@@ -283,3 +283,8 @@ def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
     report = shape.unionByName(labels).unionByName(stats).unionByName(model)
     # Labels come by falling frequency.
     return report.orderBy(KEY, "section", "metric", F.when(F.col("section") == "labels", -F.col("value")), "feature")
+
+
+def select_features(spark: SparkSession, folder: str, max_correlation: float = 0.95, wanted: int = 3) -> DataFrame:
+    """The columns of each capture that best tell attacks from benign flows, passing over those that repeat a better one."""
+    return features.select_features(read_flows(spark, folder), max_correlation=max_correlation, wanted=wanted)

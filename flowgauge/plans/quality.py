@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions.columns import DOUBLE_COLUMNS
-from flowgauge.operators import baseline, classes, clean, deliveries, distributions, profile, rules, score
+from flowgauge.operators import baseline, classes, clean, deliveries, distributions, episodes, merge, profile, rules, score, shifts
 from flowgauge.session import cut_lineage, new_folder
 from flowgauge.sources.tables import read_captures, read_flows, read_table
 
@@ -228,6 +228,25 @@ def capture_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
                                             baseline.variability_increase(clamped, captures))
 
 
+def baseline_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each numeric column of an underwater capture lies from its land baseline."""
+    return shifts.baseline_shift(_flows(spark, folder), read_captures(spark, folder))
+
+
+def attack_episodes(spark: SparkSession, folder: str, gap_minutes: int = 60) -> DataFrame:
+    """The attacks on each target, with duration, sources and packets."""
+    return episodes.attack_episodes(_flows(spark, folder), gap_minutes)
+
+
+def merge_captures(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One land and one underwater dataset with each flow once, written with all exporter columns to `out_dir`
+    (default: a new folder beside the checkpoints)."""
+    out_dir = out_dir or new_folder(spark, "merged-captures")
+    merged = merge.merge_captures(_flows(spark, folder), read_captures(spark, folder))
+    merged.write.partitionBy("dataset").parquet(out_dir)
+    return spark.read.schema(merged.schema).parquet(out_dir).select(*merge.MERGED_COLUMNS)
+
+
 def rejected_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines of delivered capture files that cannot be parsed, with the reason."""
     from flowgauge.sources import capture_files
