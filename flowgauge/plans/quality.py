@@ -277,6 +277,17 @@ def capture_flows(spark: SparkSession, folder: str) -> DataFrame:
     return capture_files.parsed_flows(capture_files.classify_lines(read_capture_lines(spark, folder)))
 
 
+def live_attack_counts(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Hourly attack and benign flows per capture, brought up to date with the lines that arrived since the last call with the same
+    `state_dir` (default: a new folder beside the checkpoints)."""
+    from flowgauge.sources.tables import table_path
+    from flowgauge.streaming import live_counts
+    state_dir = state_dir or new_folder(spark, "live-counts")
+    # As a pattern the path may name a single file as well as a folder.
+    live_counts.start_count_stream(spark, table_path(folder, "capture_lines") + "*", state_dir).awaitTermination()
+    return live_counts.current_counts(spark, state_dir)
+
+
 def clean_captures(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Clean every capture, write the flows left to `out_dir` (default: a new folder beside the checkpoints) and
     report what was removed and how the score changed."""
