@@ -77,11 +77,22 @@ def _penalties(rule_list: list[rules.Rule]) -> dict[str, Column]:
             "final_score": final.cast("int")}
 
 
-def quality_scores(clamped: DataFrame) -> DataFrame:
+def _without_absent(agg: DataFrame, absent: DataFrame, rule_list: list[rules.Rule]) -> DataFrame:
+    """`agg` with no missing values counted in columns that a capture doesn't have, and without the rules that need one."""
+    skipped = {f"{r.name}__elig": F.when(F.arrays_overlap("absent", F.array(*map(F.lit, r.columns))), 0).otherwise(F.col(f"{r.name}__elig"))
+               for r in rule_list}
+    # Such a column is NULL in every row.
+    missing = F.col("missing_values_count") - F.size("absent") * F.col("total_rows")
+    return agg.join(absent, on=KEY).withColumns({"missing_values_count": missing, **skipped}).drop("absent")
+
+
+def quality_scores(clamped: DataFrame, absent: DataFrame | None = None) -> DataFrame:
     """capture_id, final_score, grade, data_quality, recommendation from
-    clamped flows."""
+    clamped flows.  `absent` may list, as an array per capture, columns that its files never had."""
     rule_list = rules.applicable(clamped, rules.consistency_rules())
     agg = clamped.groupBy(KEY).agg(*quality_aggregates(clamped, rule_list))
+    if absent is not None:
+        agg = _without_absent(agg, absent, rule_list)
     dups = profile.duplicate_rows(clamped).select(KEY, "duplicate_rows")
     scored = agg.join(dups, on=KEY, how="left").fillna({"duplicate_rows": 0})
     pen = _penalties(rule_list)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions.columns import DOUBLE_COLUMNS
-from flowgauge.operators import baseline, classes, clean, deliveries, distributions, episodes, merge, profile, rules, score, shifts
+from flowgauge.operators import admission, baseline, classes, clean, deliveries, distributions, episodes, merge, profile, rules, score, shifts
 from flowgauge.session import cut_lineage, new_folder
 from flowgauge.sources.tables import read_captures, read_flows, read_table
 
@@ -277,6 +277,21 @@ def capture_flows(spark: SparkSession, folder: str) -> DataFrame:
     return capture_files.parsed_flows(capture_files.classify_lines(read_capture_lines(spark, folder)))
 
 
+def admit_delivered_files(spark: SparkSession, folder: str, out_dir: str | None = None, min_score: int = 90) -> DataFrame:
+    """Judge each delivered file by the quality of its flows.  Below `out_dir` (default: a new folder beside the checkpoints),
+    `flows` gets those of admitted files and `quarantine` the lines of all others."""
+    from flowgauge.sources import capture_files
+    from flowgauge.sources.tables import read_capture_lines
+    lines = read_capture_lines(spark, folder)
+    flows = cut_lineage(capture_files.parsed_flows(capture_files.classify_lines(lines)))
+    report = cut_lineage(admission.judge_files(lines, flows, min_score))
+    admitted = report.where("admitted").select("file_id")
+    out_dir = out_dir or new_folder(spark, "delivered-files")
+    flows.join(admitted, on="file_id", how="left_semi").write.parquet(f"{out_dir}/flows")
+    lines.join(admitted, on="file_id", how="left_anti").write.parquet(f"{out_dir}/quarantine")
+    return report
+
+
 def live_attack_counts(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Hourly attack and benign flows per capture, brought up to date with the lines that arrived since the last call with the same
     `state_dir` (default: a new folder beside the checkpoints)."""
