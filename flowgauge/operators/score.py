@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.columns import infinite_sql, is_underwater, missing_sql, round_half_even
 from flowgauge.operators import classes, distributions, profile, rules
+from flowgauge.session import cut_lineage
 from flowgauge.sources.tables import exporter_columns
 
 KEY = "capture_id"
@@ -111,10 +112,13 @@ def scorecard(clamped: DataFrame, captures: DataFrame) -> DataFrame:
         *classes.class_mean_aggregates(),
         *distributions.underwater_aggregates(),
     )
+    # One row per capture, used three times below.
+    agg = cut_lineage(agg)
+    per_capture = agg.select(KEY, F.col("total_rows").alias("_rows"))
     dups = profile.duplicate_rows(clamped).select(KEY, "duplicate_rows", "duplicate_pct")
-    outliers = distributions.iqr_outliers(clamped)
+    outliers = distributions.iqr_outliers(clamped, rows=per_capture)
     skew = distributions.skewness_profile(clamped)
-    flagged = distributions.flagged_features(clamped, outliers, skew).select(KEY, "outlier_features", "skewed_features")
+    flagged = distributions.flagged_features(per_capture, outliers, skew).select(KEY, "outlier_features", "skewed_features")
     cat = captures.select(KEY, "dataset_name", "dataset_type")
     df = (agg.join(dups, on=KEY, how="left").join(flagged, on=KEY, how="left").join(cat, on=KEY, how="left")
           .fillna({"duplicate_rows": 0, "duplicate_pct": 0.0}))
