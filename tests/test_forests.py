@@ -71,6 +71,13 @@ def test_forests_generalise_and_weigh_features(spark, monkeypatch, points):
     assert sum(shares.values()) == pytest.approx(1) and shares["x"] > shares["y"] > 0
 
 
+def test_trees_of_large_groups_share_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forests, "POINTS_A_TASK", 150)
+    _, forest = fitted(spark, rows_of([1], 600), trees=21)
+    assert forest.splits.where("_path = ''").count() == 1
+    assert {r["_trees"] for r in forest.blocks.select("_trees").collect()} == {21}
+
+
 def test_saved_forests_predict_the_same(spark, tmp_path):
     table, forest = fitted(spark, rows_of([1, 2], 100), trees=9)
     forest.save(f"{tmp_path}/detectors")
