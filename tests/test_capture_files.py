@@ -185,3 +185,16 @@ def test_benchmark_input_drops_texts_that_are_no_numbers(spark):
     assert {(r.flow_id, r.flow_duration, r.label_class) for r in benchmark_input(flows).collect()} == {("a", 12.0, 1), ("d", 1.0, 0)}
     with pytest.raises(ValueError, match="flow_iat_mean, label"):
         benchmark_input(flows.drop("label", "flow_iat_mean"))
+
+
+@pytest.mark.parametrize("cut", [0, 3, 40])
+def test_short_lines_do_not_stop_features(spark, cut):
+    t0 = datetime.datetime(2026, 3, 1)
+    # Made-up lines: a file whose second flow was cut off after some fields.
+    short = ",".join(_line().split(",")[:cut + 1])
+    lines = [(1, 10, 7, "a.csv", 1, HEADER, t0), (2, 10, 7, "a.csv", 2, _line({"flow_iat_mean": "inf"}), t0), (3, 10, 7, "a.csv", 3, short, t0)]
+    df = spark.createDataFrame(lines, "line_id bigint, file_id bigint, capture_id bigint, file_path string, "
+                                      "line_no bigint, line string, received_at timestamp")
+    features = ["tot_fwd_pkts", "flow_iat_mean", "idle_min"]
+    found = capture_files.delivered_features(capture_files.classify_lines(df), features)
+    assert [tuple(r) for r in found.select("line_no", "flow_id", *features).distinct().collect()] == [(2, "x", 1.0, float("inf"), 1.5)]
