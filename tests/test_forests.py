@@ -100,3 +100,12 @@ def test_a_single_class_is_always_predicted(spark, model, label):
     far = [(1, "q", v, -v, v, 1 - label, 2, i) for i, v in enumerate((-1e6, 0.5, 1e6))]
     found = models.fit_predict(model, spark.createDataFrame(rows, schema), spark.createDataFrame(far, schema), BENCHMARK_FEATURES)
     assert [r.prediction for r in found.collect()] == [label] * 3
+
+
+def test_summed_stumps_vote_like_single_ones():
+    draw = np.random.default_rng(4)
+    stumps = ([0, 2, 0, 1, 2], [3, 0, 1, 2, 4], [1, 0, 0, 1, 1], [0.5, 1.25, 2.0, 0.75, 0.25])
+    says = models._summed_stumps(stumps, 3, 4)
+    for bins in draw.integers(0, 5, (50, 3)):
+        one_by_one = sum(weight if (bins[f] <= last) == (left == 1) else -weight for f, last, left, weight in zip(*stumps))
+        assert sum(says[f][b] for f, b in enumerate(bins)) == one_by_one
