@@ -151,3 +151,11 @@ def test_smote_is_the_same_in_small_blocks(spark, monkeypatch):
     whole = balanced()
     monkeypatch.setattr(sampling, "QUOTA_BLOCK", 3)
     assert len(whole) == 52 and balanced() == whole
+
+
+def test_stratified_split_shuffles_identities_only(spark, capsys):
+    rows = [(1, i % 2, float(i), 7, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "capture_id long, label_strict int, payload double, _file long, _pos long")
+    sampling.stratified_split(df).explain("formatted")
+    exchanges = capsys.readouterr().out.split(") Exchange\n")[1:]
+    assert exchanges and not any("payload" in exchange.split("\n")[0] for exchange in exchanges)
