@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -45,6 +46,16 @@ def test_one_cut_is_the_best_of_all():
             assert grown.gain[0] == pytest.approx(impurity(attack >= 0) - min(after))
 
 
+def test_growing_looks_only_at_the_features_it_tries():
+    draw = np.random.default_rng(4)
+    points, weights = draw.normal(size=(1000, 32)), draw.poisson(1, (50, 1000))
+    tracemalloc.start()
+    grow_trees(points, (points[:, 0] * points[:, 1] > 0).astype(float), weights, 2, draw)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 300 * np.count_nonzero(weights)
+
+
 @pytest.mark.parametrize("points", [50_000, 40])
 def test_an_unpruned_tree_knows_every_point(spark, monkeypatch, points):
     monkeypatch.setattr(forests, "POINTS_A_TASK", points)
