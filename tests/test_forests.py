@@ -9,7 +9,7 @@ import pytest
 
 from flowgauge.operators import forests, models
 from flowgauge.operators.sampling import BENCHMARK_FEATURES
-from flowgauge.operators.trees import grow_trees
+from flowgauge.operators.trees import grow_trees, leaves
 
 SCHEMA = "capture_id long, x double, y double, label_class int"
 
@@ -56,6 +56,18 @@ def test_growing_looks_only_at_the_features_it_tries():
     assert held < 300 * np.count_nonzero(weights)
 
 
+@pytest.mark.parametrize("tried", [1, 2, 3])
+def test_leaves_hold_the_share_of_the_points_that_fall_into_them(tried):
+    draw = np.random.default_rng(6)
+    points = draw.integers(0, [2, 4, 9], (300, 3)).astype(float)
+    attack, weights = draw.integers(0, 2, 300).astype(float), draw.poisson(1, (4, 300))
+    grown = grow_trees(points, attack, weights, tried, draw)
+    for root, rows in enumerate(weights):
+        leaf = leaves(grown, root, points)
+        held, ones = (np.bincount(leaf, part, len(grown.share)) for part in (rows, rows * attack))
+        assert grown.share[held > 0] == pytest.approx(ones[held > 0] / held[held > 0])
+
+
 @pytest.mark.parametrize("points", [50_000, 40])
 def test_an_unpruned_tree_knows_every_point(spark, monkeypatch, points):
     monkeypatch.setattr(forests, "POINTS_A_TASK", points)
