@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -68,6 +69,17 @@ def test_leaves_hold_the_share_of_the_points_that_fall_into_them(tried):
         assert grown.share[held > 0] == pytest.approx(ones[held > 0] / held[held > 0])
 
 
+def test_trees_are_sent_to_their_queries_once(spark, capsys):
+    table, forest = fitted(spark, rows_of([1, 2], 100), trees=5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        forests.predict_forest(forest, table).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*_value", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize("points", [50_000, 40])
 def test_an_unpruned_tree_knows_every_point(spark, monkeypatch, points):
     monkeypatch.setattr(forests, "POINTS_A_TASK", points)
